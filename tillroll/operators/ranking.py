@@ -51,7 +51,9 @@ def count_better(
     distinct values are cut into ``ranges`` ranges by approximate quantiles;
     within a range a window counts the better values, and the totals of the
     better ranges (a table of ``ranges`` rows) are added.  The result is
-    exact; the quantiles only balance the work.
+    exact; the quantiles only balance the work.  ``df`` is read twice and
+    joined back on the value, so it must be deterministic: checkpoint an input
+    whose values are floating-point sums.
     """
     distinct = (
         df.where(F.col(value_col).isNotNull())

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import gold, star
+from tillroll.operators import audit, columns, quality
+from tillroll.plans import audits, baskets, gold, rules, sales, sketches, star
+from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
+from tillroll.sources.raw import RAW_TABLES, read_raw
 from tillroll.sources.tables import TableStore
 
 
@@ -126,3 +129,292 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines with the matching listings' category and sub-category."""
     mart = Mart(spark, data_dir)
     return star.join_products(mart.raw_orders, mart.raw_products)
+
+
+# --- rules over the raw tables ----------------------------------------------
+
+# Ordered renames applied to the customer sheet: chained, absent names ignored.
+CUSTOMER_RENAMES = (
+    ("Customer_Name", "name"),
+    ("name", "full_name"),
+    ("Segment", "segment"),
+    ("Fax", "fax"),
+)
+
+# Casts applied to the order feed at once.
+ORDER_FEED_CASTS = {"Quantity": "long", "Profit": "decimal(14,4)", "Row_ID": "string"}
+
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_raw(spark, data_dir, name)
+
+
+def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw column name with its normalized form."""
+    return rules.name_map(spark, {t: _raw(spark, data_dir, t) for t in RAW_TABLES})
+
+
+def rename_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer sheet with columns renamed by an ordered, chained map."""
+    return columns.rename_by_map(_raw(spark, data_dir, "customer_sheet"), CUSTOMER_RENAMES)
+
+
+def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed with Quantity, Profit and Row_ID cast at once, bad values null."""
+    return columns.cast_columns(_raw(spark, data_dir, "order_feed"), ORDER_FEED_CASTS)
+
+
+def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product list with missing Category and Sub_Category set to 'Unknown'."""
+    return columns.fill_defaults(
+        _raw(spark, data_dir, "product_catalog"), {"Category": "Unknown", "Sub_Category": "Unknown"}
+    )
+
+
+def require_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines carrying all three business ids."""
+    return quality.require_values(
+        _raw(spark, data_dir, "order_feed"), ["Order_ID", "Customer_ID", "Product_ID"]
+    )
+
+
+def filter_above(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced strictly above zero."""
+    return quality.filter_above(_raw(spark, data_dir, "order_feed"), "Price", 0)
+
+
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order line per Row_ID."""
+    return quality.dedupe_by_key(_raw(spark, data_dir, "order_feed"), ["Row_ID"])
+
+
+def primary_key_check(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    """Key profile of each raw table; with ``gate`` a failing key fails the job."""
+    tables = {t: (_raw(spark, data_dir, t), RAW_KEYS[t]) for t in RAW_TABLES}
+    return rules.key_report(tables, gate=gate)
+
+
+def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First mismatch of each raw table's schema with its declared contract."""
+    tables = {t: (_raw(spark, data_dir, t), RAW_CONTRACTS[t]) for t in RAW_TABLES}
+    return rules.schema_report(spark, tables)
+
+
+def land_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer sheet landed as bronze with source tag 'ERP'."""
+    return audit.land_with_audit(_raw(spark, data_dir, "customer_sheet"), "ERP")
+
+
+def text_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer name, e-mail and address with outer spaces removed."""
+    return rules.trim_contact_text(_raw(spark, data_dir, "customer_sheet"))
+
+
+def text_lower(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer e-mail addresses lower-cased."""
+    return rules.lower_email(_raw(spark, data_dir, "customer_sheet"))
+
+
+def text_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names title-cased, only a space starting a word."""
+    return rules.title_case_names(_raw(spark, data_dir, "customer_sheet"))
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with order and ship dates parsed from yyyy-MM-dd."""
+    return rules.parse_order_dates(_raw(spark, data_dir, "order_feed"))
+
+
+def order_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year of each order line's order date."""
+    return rules.order_year(_raw(spark, data_dir, "order_feed"))
+
+
+def round_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line profit rounded to two places, half away from zero."""
+    return rules.rounded_profit(_raw(spark, data_dir, "order_feed"))
+
+
+def net_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net amount of each raw order line."""
+    return rules.net_amount(_raw(spark, data_dir, "order_feed"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks and distinct values of every column of the raw tables."""
+    profiles = [quality.column_profile(_raw(spark, data_dir, t), t) for t in RAW_TABLES]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
+# --- sales analytics --------------------------------------------------------
+
+
+def sales_by_region_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, lines and orders per customer region and segment."""
+    mart = Mart(spark, data_dir)
+    return sales.sales_by_region_segment(mart.orders, mart.customers)
+
+
+def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lines, orders, revenue and profit by order month."""
+    return sales.monthly_sales_trend(Mart(spark, data_dir).orders)
+
+
+def ship_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipment per ship mode."""
+    return sales.ship_delay_by_mode(Mart(spark, data_dir).orders)
+
+
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last order, orders, lines and revenue per customer."""
+    return sales.customer_order_history(Mart(spark, data_dir).orders)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every ordering customer."""
+    return sales.rfm_scores(sales.customer_order_history(Mart(spark, data_dir).orders))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per first-order cohort and month offset."""
+    return sales.cohort_retention(Mart(spark, data_dir).orders)
+
+
+def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue and profit per discount band."""
+    return sales.discount_band_profit(Mart(spark, data_dir).orders)
+
+
+def loss_lines_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss-making detail rows per category and sub-category."""
+    return sales.loss_lines_by_subcategory(Mart(spark, data_dir).details)
+
+
+def average_order_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and average order value per customer segment."""
+    mart = Mart(spark, data_dir)
+    return sales.average_order_value_by_segment(mart.orders, mart.customers)
+
+
+def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed customers with no conformed order line."""
+    mart = Mart(spark, data_dir)
+    return sales.customers_without_orders(mart.customers, mart.orders)
+
+
+def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed products no conformed order line refers to."""
+    mart = Mart(spark, data_dir)
+    return sales.products_never_ordered(mart.products, mart.orders)
+
+
+def orders_per_customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per bucket of order count."""
+    history = sales.customer_order_history(Mart(spark, data_dir).orders)
+    return sales.orders_per_customer_histogram(history)
+
+
+def ship_before_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed lines shipped before they were ordered, per ship mode."""
+    return sales.ship_before_order_report(Mart(spark, data_dir).orders)
+
+
+def price_list_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged prices against list prices per product."""
+    mart = Mart(spark, data_dir)
+    return sales.price_list_variance(mart.orders, mart.products)
+
+
+def customer_contact_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed customers' names and e-mails standardized for contact use."""
+    return sales.customer_contact_standardize(Mart(spark, data_dir).customers)
+
+
+# --- audits -----------------------------------------------------------------
+
+
+def quarantine_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Raw order lines conforming drops, with the rule each breaks.
+
+    Runs the order key gate first, so it fails exactly when conforming
+    would, and publishes ``silver_orders_quarantine`` beside the conformed
+    orders.
+    """
+    mart = Mart(spark, data_dir)
+    mart.orders  # the key gate: fails the job as conforming would
+    return _publish(spark, audits.quarantine_orders(mart.raw_orders), "silver_orders_quarantine", store)
+
+
+def redelivered_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines delivered more than once: copies, versions and files per Row_ID."""
+    return audits.redelivered_rows_report(_raw(spark, data_dir, "order_feed"))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery month, lines that arrived more than a week after their order."""
+    return audits.late_arrivals_report(_raw(spark, data_dir, "order_feed"))
+
+
+def postal_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer postal codes that the numeric conversion changes or loses."""
+    return audits.postal_code_audit(_raw(spark, data_dir, "customer_sheet"))
+
+
+def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How conformed lines match customers and products: orphans and fan-out."""
+    mart = Mart(spark, data_dir)
+    return audits.join_coverage(spark, mart.orders, mart.customers, mart.products)
+
+
+def product_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-listed products and what their extra listings add to the details."""
+    mart = Mart(spark, data_dir)
+    return audits.product_fanout_report(mart.orders, mart.products)
+
+
+def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every report adds up to the order details' profit."""
+    mart = Mart(spark, data_dir)
+    reports = {
+        "year": gold.profit_by_year(mart.summary, ordered=False),
+        "year_category": mart.by_year_category,
+        "customer": gold.profit_by_customer(mart.summary, ordered=False),
+        "customer_year": mart.by_customer_year,
+    }
+    return audits.profit_reconciliation(spark, mart.orders, mart.details, mart.summary, reports)
+
+
+# --- approximate and sampled views ------------------------------------------
+
+
+def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per order year."""
+    return sketches.approx_distinct_customers_by_year(Mart(spark, data_dir).orders)
+
+
+def approx_profit_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate profit quantiles of detail rows per category."""
+    return sketches.approx_profit_quantiles_by_category(Mart(spark, data_dir).details)
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products carrying at least half a percent of conformed lines."""
+    return sketches.heavy_hitter_products(Mart(spark, data_dir).orders)
+
+
+def sample_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent random sample of conformed lines."""
+    return sketches.sample_order_lines(Mart(spark, data_dir).orders)
+
+
+# --- baskets ----------------------------------------------------------------
+
+
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two sub-categories are bought in the same order."""
+    return baskets.basket_pairs(Mart(spark, data_dir).details)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sub-category sets bought together in at least 0.2% of orders."""
+    return baskets.frequent_itemsets(Mart(spark, data_dir).details)
