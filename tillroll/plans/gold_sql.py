@@ -122,3 +122,7 @@ SELECT customer_id, year, profit,
 FROM (SELECT customer_id, year, {sum2('total_profit')} AS profit FROM profit_summary
       WHERE year IS NOT NULL GROUP BY customer_id, year)""",
 )
+
+PARTITIONED_SUMMARY_2023_SQL = with_ctes(
+    MART_CTES, select="SELECT * FROM profit_summary WHERE year = 2023"
+)

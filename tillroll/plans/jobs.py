@@ -9,10 +9,12 @@ publish a table write it through a :class:`tillroll.sources.TableStore`
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, columns, quality
-from tillroll.plans import audits, baskets, gold, rules, sales, sketches, star
+from tillroll.plans import audits, baskets, gold, refresh, rules, sales, sketches, star
 from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -418,3 +420,42 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sub-category sets bought together in at least 0.2% of orders."""
     return baskets.frequent_itemsets(Mart(spark, data_dir).details)
+
+
+# --- publishing ------------------------------------------------------------
+
+
+def refresh_full(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Full refresh of bronze, silver and gold from the three raw tables."""
+    mart = Mart(spark, data_dir)
+    gold_table = refresh.refresh(
+        _store(spark, store), mart.raw_orders, mart.raw_customers, mart.raw_products
+    )
+    return gold_table.orderBy("year", "customer_id", "category", "sub_category")
+
+
+def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the refresh after a stopped run; compare every table with a clean run."""
+    mart = Mart(spark, data_dir)
+    token = uuid.uuid4().hex[:10]
+    base = TableStore.for_session(spark).location
+    rerun = TableStore(spark, f"{base}_rerun_{token}", f"retail_rerun_{token}")
+    clean = TableStore(spark, f"{base}_clean_{token}", f"retail_clean_{token}")
+    return refresh.rerun_report(
+        spark, rerun, clean, mart.raw_orders, mart.raw_customers, mart.raw_products
+    )
+
+
+def table_round_trip(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the product list under a name twice and scan it back."""
+    return refresh.table_round_trip(
+        _store(spark, store), _raw(spark, data_dir, "product_catalog"), "product_catalog_copy"
+    )
+
+
+def partitioned_summary_write(spark: SparkSession, data_dir: str,
+                              store: TableStore | None = None) -> DataFrame:
+    """Store the profit summary partitioned by year; read back 2023 only."""
+    return refresh.partitioned_summary_write(
+        _store(spark, store), Mart(spark, data_dir).summary, 2023
+    )

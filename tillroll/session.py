@@ -8,6 +8,7 @@ tests, is one derived from the warehouse location.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,3 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint location."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialize a module's functions by value when they run inside Python tasks.
+
+    Executors then need no copy of this package on their path: the
+    functions a ``mapInPandas`` or ``applyInPandas`` step calls travel with
+    the task.
+    """
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(module_name)
+    if module is not None:
+        cloudpickle.register_pickle_by_value(module)

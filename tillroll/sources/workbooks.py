@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import ship_with_tasks
+
 # XML namespaces of the Office Open XML spreadsheet format.
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -183,3 +185,6 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = N
 
     any_value = functools.reduce(operator.or_, [F.col(c).isNotNull() for c in wanted])
     return _scan(spark, path).mapInPandas(decode, schema).where(any_value)
+
+
+ship_with_tasks(__name__)
