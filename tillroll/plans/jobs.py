@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, columns, quality
-from tillroll.plans import audits, baskets, gold, refresh, rules, sales, sketches, star
+from tillroll.plans import audits, baskets, gold, models, refresh, rules, sales, sketches, star
 from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -459,3 +459,30 @@ def partitioned_summary_write(spark: SparkSession, data_dir: str,
     return refresh.partitioned_summary_write(
         _store(spark, store), Mart(spark, data_dir).summary, 2023
     )
+
+
+# --- learning ---------------------------------------------------------------
+
+
+def line_profit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted profit of held-out conformed lines from a model fitted on the rest."""
+    return models.line_profit_regression(Mart(spark, data_dir).orders)
+
+
+def customer_segmentation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of ordering customers by recency, frequency and spend."""
+    return models.customer_segmentation_clusters(
+        sales.customer_order_history(Mart(spark, data_dir).orders)
+    )
+
+
+def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted customer segment from purchase behaviour."""
+    mart = Mart(spark, data_dir)
+    return models.segment_classifier(mart.orders, mart.customers, mart.products)
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per category with a three-month forecast."""
+    mart = Mart(spark, data_dir)
+    return models.monthly_sales_forecast(mart.orders, mart.products)
