@@ -54,7 +54,7 @@ class TableStore:
         writer.saveAsTable(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
         """Scan table ``name``, registering it from its folder when the catalog lacks it."""
