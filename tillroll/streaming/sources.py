@@ -14,10 +14,13 @@ ORDER_FEED_COLUMNS = (
 )
 
 
-def order_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New multi-line JSON order files under ``folder``, in raw column order.
+def order_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      *, raw_order: bool = False) -> DataFrame:
+    """New multi-line JSON order files under ``folder``.
 
-    A declared schema is required for streaming; sub-folders are searched.
+    Columns come in the delivered documents' layout (names sorted), or in
+    the raw order feed's order with ``raw_order``.  A declared schema is
+    required for streaming; sub-folders are searched.
     """
     reader = (
         spark.readStream.schema(ORDERS_JSON_SCHEMA)
@@ -26,7 +29,8 @@ def order_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(folder).select(*ORDER_FEED_COLUMNS)
+    files = reader.json(folder)
+    return files.select(*ORDER_FEED_COLUMNS) if raw_order else files
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
