@@ -5,11 +5,15 @@ from tillroll.operators.quality import (
     KeyCheckError,
     column_profile,
     dedupe_by_key,
+    enforce,
     filter_above,
+    key_failures,
     key_profile,
     require_key,
     require_row_identity,
     require_values,
+    row_fingerprints,
+    row_identity_failures,
 )
 from tillroll.operators.schema import SchemaCheckError, check_schema, schema_mismatch
 from tillroll.operators.audit import land_with_audit
@@ -23,7 +27,11 @@ __all__ = [
     "KeyCheckError",
     "column_profile",
     "dedupe_by_key",
+    "enforce",
     "filter_above",
+    "key_failures",
+    "row_fingerprints",
+    "row_identity_failures",
     "key_profile",
     "require_key",
     "require_row_identity",

@@ -73,26 +73,22 @@ def key_profile(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFram
     )
 
 
-def require_key(df: DataFrame, keys: Sequence[str], table_name: str = "table") -> DataFrame:
-    """Gate: raise :class:`KeyCheckError` unless ``keys`` is a key of ``df``.
-
-    Runs one job over the key columns and returns ``df`` unchanged, so it can
-    sit in a ``transform`` chain.  The message names the key columns.
-    """
-    row = key_profile(df, keys, table_name).first()
-    if row["null_key_columns"]:
-        raise KeyCheckError(
-            f"{table_name}: key columns hold nulls: {list(row['null_key_columns'])}"
-        )
-    if row["row_count"] != row["distinct_keys"]:
-        raise KeyCheckError(
-            f"{table_name}: key {list(keys)} is repeated "
-            f"({row['row_count']} rows, {row['distinct_keys']} distinct keys)"
-        )
-    return df
+def key_failures(df: DataFrame, keys: Sequence[str], table_name: str = "table") -> DataFrame:
+    """Lazy one-row report: ``table_name`` and a failure message, null when the key holds."""
+    profile = key_profile(df, keys, table_name)
+    message = (
+        F.when(F.size("null_key_columns") > 0,
+               F.concat(F.lit(f"{table_name}: key columns hold nulls: "),
+                        F.array_join("null_key_columns", ", ")))
+        .when(F.col("row_count") != F.col("distinct_keys"),
+              F.concat(F.lit(f"{table_name}: key {list(keys)} is repeated ("),
+                       F.col("row_count").cast("string"), F.lit(" rows, "),
+                       F.col("distinct_keys").cast("string"), F.lit(" distinct keys)")))
+    )
+    return profile.select("table_name", message.alias("failure"))
 
 
-def _row_fingerprints(df: DataFrame, exclude: Sequence[str]) -> tuple[Column, Column]:
+def row_fingerprints(df: DataFrame, exclude: Sequence[str]) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a whole row, nulls told apart from values."""
     cols = [F.col(c) for c in df.columns if c not in exclude]
     null_mask = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
@@ -101,35 +97,64 @@ def _row_fingerprints(df: DataFrame, exclude: Sequence[str]) -> tuple[Column, Co
     return first, second
 
 
-def require_row_identity(df: DataFrame, key: str, table_name: str = "table") -> DataFrame:
-    """Gate: every row has a non-null ``key`` and rows sharing it are identical.
+def row_identity_failures(df: DataFrame, key: str, table_name: str = "table") -> DataFrame:
+    """Lazy one-row report: a failure message when ``key`` is null or carries different rows.
 
     Exact re-deliveries of a row are allowed (they collapse under
     ``dropDuplicates()``); two *different* rows with one key are not.  Rows
     are compared through two independent 64-bit fingerprints, so the check
-    shuffles three longs per row instead of whole rows.  Raises
-    :class:`KeyCheckError`; returns ``df`` unchanged.
+    shuffles three longs per row, pre-aggregated map-side, instead of whole
+    rows.
     """
-    h1, h2 = _row_fingerprints(df, exclude=[])
+    h1, h2 = row_fingerprints(df, exclude=[])
     per_key = (
         df.select(F.col(key).alias("_key"), h1.alias("_h1"), h2.alias("_h2"))
         .groupBy("_key")
         .agg(
-            (F.min("_h1") != F.max("_h1")).alias("_conflict1"),
-            (F.min("_h2") != F.max("_h2")).alias("_conflict2"),
+            ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_conflict"),
         )
     )
     summary = per_key.agg(
-        F.max(F.col("_key").isNull()).alias("null_key"),
-        F.sum((F.col("_conflict1") | F.col("_conflict2")).cast("long")).alias("conflicting_keys"),
-    ).first()
-    if summary["null_key"]:
-        raise KeyCheckError(f"{table_name}: key column {key!r} holds nulls")
-    if summary["conflicting_keys"]:
-        raise KeyCheckError(
-            f"{table_name}: {summary['conflicting_keys']} value(s) of key {key!r} "
-            "carry different rows"
-        )
+        F.coalesce(F.max(F.col("_key").isNull()), F.lit(False)).alias("null_key"),
+        F.coalesce(F.sum(F.col("_conflict").cast("long")), F.lit(0)).alias("conflicts"),
+    )
+    message = (
+        F.when(F.col("null_key"), F.lit(f"{table_name}: key column {key!r} holds nulls"))
+        .when(F.col("conflicts") > 0,
+              F.concat(F.col("conflicts").cast("string"),
+                       F.lit(f" value(s) of {table_name} key {key!r} carry different rows")))
+    )
+    return summary.select(F.lit(table_name).alias("table_name"), message.alias("failure"))
+
+
+def enforce(reports: Sequence[DataFrame]) -> None:
+    """Run failure reports as one job and raise :class:`KeyCheckError` naming every failure."""
+    if not reports:
+        return
+    combined = reports[0]
+    for report in reports[1:]:
+        combined = combined.unionByName(report)
+    failures = [r["failure"] for r in combined.where(F.col("failure").isNotNull()).collect()]
+    if failures:
+        raise KeyCheckError("; ".join(failures))
+
+
+def require_key(df: DataFrame, keys: Sequence[str], table_name: str = "table") -> DataFrame:
+    """Gate: raise :class:`KeyCheckError` unless ``keys`` is a key of ``df``.
+
+    Runs one job over the key columns and returns ``df`` unchanged, so it can
+    sit in a ``transform`` chain.  The message names the key columns.
+    """
+    enforce([key_failures(df, keys, table_name)])
+    return df
+
+
+def require_row_identity(df: DataFrame, key: str, table_name: str = "table") -> DataFrame:
+    """Gate: every row has a non-null ``key`` and rows sharing it are identical.
+
+    See :func:`row_identity_failures`.  Returns ``df`` unchanged.
+    """
+    enforce([row_identity_failures(df, key, table_name)])
     return df
 
 

@@ -7,7 +7,9 @@ in the shuffle however many copies there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, sum_cents
@@ -107,35 +109,42 @@ def postal_code_audit(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def _scalar(df: DataFrame):
-    return df.first()[0]
+def one_row(measures: dict[str, DataFrame]) -> DataFrame:
+    """Combine one-value aggregates into one row, as a single query.
+
+    Each DataFrame holds one row with one column.  They are unioned as
+    (name, value) pairs and pivoted back into columns, which needs no join;
+    Spark plans all branches in one job and computes a shuffle that several
+    branches share only once.
+    """
+    names = list(measures)
+    pairs = [df.toDF("_v").select(F.lit(name).alias("_name"), F.col("_v").cast("double").alias("_value"))
+             for name, df in measures.items()]
+    union = reduce(DataFrame.unionByName, pairs)
+    return union.groupBy().pivot("_name", names).agg(F.first("_value"))
 
 
-def join_coverage(spark: SparkSession, orders: DataFrame, customers: DataFrame,
-                  products: DataFrame) -> DataFrame:
+def join_coverage(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row: conformed lines, orphans per dimension, multi-listed products, detail rows.
 
-    One job tags every line with its customer match and product listing
-    count (both dimensions reduced to one row per id first); a second counts
-    multi-listed products.  Only the counts reach the driver.
+    Every line is tagged with its customer match and product listing count
+    (both dimensions reduced to one row per id first) in one pass.
     """
     known_customers = customers.select("customer_id").distinct().withColumn("_c", F.lit(1))
     listings = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_listings"))
     tagged = orders.select("customer_id", "product_id").join(
         known_customers, "customer_id", "left"
     ).join(listings, "product_id", "left")
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("conformed_lines"),
-        F.count(F.when(F.col("_c").isNull(), 1)).alias("lines_without_customer"),
-        F.count(F.when(F.col("_listings").isNull(), 1)).alias("lines_without_product"),
-        F.sum(F.coalesce(F.col("_listings"), F.lit(1))).alias("detail_rows"),
-    ).first()
-    multi = _scalar(listings.where(F.col("_listings") > 1).agg(F.count(F.lit(1))))
-    row = (counts["conformed_lines"], counts["lines_without_customer"],
-           counts["lines_without_product"], multi, counts["detail_rows"] or 0)
-    schema = ("conformed_lines long, lines_without_customer long, lines_without_product long, "
-              "multi_listed_products long, detail_rows long")
-    return spark.createDataFrame([row], schema)
+    row = one_row({
+        "conformed_lines": tagged.agg(F.count(F.lit(1))),
+        "lines_without_customer": tagged.agg(F.count(F.when(F.col("_c").isNull(), 1))),
+        "lines_without_product": tagged.agg(F.count(F.when(F.col("_listings").isNull(), 1))),
+        "multi_listed_products": listings.agg(F.count(F.when(F.col("_listings") > 1, 1))),
+        "detail_rows": tagged.agg(F.coalesce(F.sum(F.coalesce(F.col("_listings"), F.lit(1))), F.lit(0))),
+    })
+    return row.select(*[F.col(c).cast("long").alias(c) for c in (
+        "conformed_lines", "lines_without_customer", "lines_without_product",
+        "multi_listed_products", "detail_rows")])
 
 
 def product_fanout_report(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -159,24 +168,33 @@ def product_fanout_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def profit_reconciliation(spark: SparkSession, orders: DataFrame, details: DataFrame,
-                          summary: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+def profit_reconciliation(orders: DataFrame, details: DataFrame, summary: DataFrame,
+                          reports: dict[str, DataFrame]) -> DataFrame:
     """One row checking that every report adds up to the details' profit.
 
     ``reports`` maps the report names year, year_category, customer and
-    customer_year to their DataFrames (profit in their last column).
+    customer_year to their DataFrames (profit in their last column).  All
+    totals are exact sums of cents, computed in one query.
     """
-    conformed = _scalar(orders.agg(F.count(F.lit(1))))
-    detail = details.agg(F.count(F.lit(1)), sum_cents("profit")).first()
-    summary_profit = _scalar(summary.agg(sum_cents("total_profit")))
-    totals = {name: _scalar(df.agg(sum_cents(df.columns[-1]))) for name, df in reports.items()}
-    detail_rows = detail[0]
-    profits = [detail[1], summary_profit, totals["year"], totals["year_category"],
-               totals["customer"], totals["customer_year"]]
-    fanout = detail_rows - conformed
-    balanced = len({p for p in profits}) == 1 and fanout >= 0
-    row = (conformed, detail_rows, max(fanout, 0), *profits, balanced)
-    schema = ("conformed_lines long, detail_rows long, fanout_rows long, details_profit double, "
-              "summary_profit double, year_profit double, year_category_profit double, "
-              "customer_profit double, customer_year_profit double, balanced boolean")
-    return spark.createDataFrame([row], schema)
+    measures = {
+        "conformed_lines": orders.agg(F.count(F.lit(1))),
+        "detail_rows": details.agg(F.count(F.lit(1))),
+        "details_profit": details.agg(sum_cents("profit")),
+        "summary_profit": summary.agg(sum_cents("total_profit")),
+    }
+    for name, df in reports.items():
+        measures[f"{name}_profit"] = df.agg(sum_cents(df.columns[-1]))
+    row = one_row(measures)
+    profits = ["details_profit", "summary_profit", "year_profit", "year_category_profit",
+               "customer_profit", "customer_year_profit"]
+    fanout = F.col("detail_rows") - F.col("conformed_lines")
+    agree = F.lit(True)
+    for p in profits[1:]:
+        agree = agree & F.col(p).eqNullSafe(F.col(profits[0]))
+    return row.select(
+        F.col("conformed_lines").cast("long"),
+        F.col("detail_rows").cast("long"),
+        F.greatest(fanout, F.lit(0)).cast("long").alias("fanout_rows"),
+        *[F.col(p) for p in profits],
+        (agree & (fanout >= 0)).alias("balanced"),
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parse import iso_date
 from tillroll.operators.columns import cast_columns, normalize_columns
-from tillroll.operators.quality import require_key, require_row_identity, require_values
+from tillroll.operators.quality import enforce, key_failures, require_values, row_identity_failures
 
 AUDIT_COLUMNS = ("ingestion_time", "source_system")
 
@@ -123,6 +123,16 @@ def _finish(df: DataFrame, spec: EntitySpec) -> DataFrame:
     return df.select(*known, *derived, *rest)
 
 
+def key_gate(typed: DataFrame, spec: EntitySpec) -> DataFrame | None:
+    """Lazy one-row failure report of ``spec``'s key over typed rows, or None."""
+    if not spec.key:
+        return None
+    if spec.collapse_copies:
+        business = typed.drop(*[c for c in AUDIT_COLUMNS if c in typed.columns])
+        return row_identity_failures(business, spec.key[0], spec.name)
+    return key_failures(typed, spec.key, spec.name)
+
+
 def conform(raw: DataFrame, spec: EntitySpec, *, check_keys: bool = True) -> DataFrame:
     """Apply ``spec`` to a raw or bronze table; see the module docstring.
 
@@ -130,17 +140,33 @@ def conform(raw: DataFrame, spec: EntitySpec, *, check_keys: bool = True) -> Dat
     :class:`tillroll.operators.KeyCheckError`; the returned plan is lazy.
     """
     df = _typed(raw, spec)
-    if check_keys and spec.key:
-        if spec.collapse_copies:
-            require_row_identity(df.drop(*[c for c in AUDIT_COLUMNS if c in df.columns]),
-                                 spec.key[0], spec.name)
-        else:
-            require_key(df, spec.key, spec.name)
+    gate = key_gate(df, spec) if check_keys else None
+    if gate is not None:
+        enforce([gate])
     if spec.collapse_copies:
         df = _collapse(df)
     return _finish(df, spec)
 
 
+def conform_all(
+    pairs: list[tuple[DataFrame, EntitySpec]], *, check_keys: bool = True
+) -> list[DataFrame]:
+    """Conform several entities, checking all their keys in one Spark job first.
+
+    Nothing is returned, and so nothing can be written, unless every key
+    holds; the error names every failing entity.
+    """
+    typed = [(_typed(raw, spec), spec) for raw, spec in pairs]
+    if check_keys:
+        enforce([g for g in (key_gate(df, spec) for df, spec in typed) if g is not None])
+    out = []
+    for df, spec in typed:
+        if spec.collapse_copies:
+            df = _collapse(df)
+        out.append(_finish(df, spec))
+    return out
+
+
 def conform_orders(raw: DataFrame, *, check_keys: bool = True) -> DataFrame:
     """Silver order lines, one row per row_id (see :data:`ORDERS`).
 

@@ -253,8 +253,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_region_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, lines and orders per customer region and segment."""
-    mart = Mart(spark, data_dir)
-    return sales.sales_by_region_segment(mart.orders, mart.customers)
+    orders, customers = Mart(spark, data_dir).conformed("orders", "customers")
+    return sales.sales_by_region_segment(orders, customers)
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,20 +294,20 @@ def loss_lines_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_order_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and average order value per customer segment."""
-    mart = Mart(spark, data_dir)
-    return sales.average_order_value_by_segment(mart.orders, mart.customers)
+    orders, customers = Mart(spark, data_dir).conformed("orders", "customers")
+    return sales.average_order_value_by_segment(orders, customers)
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed customers with no conformed order line."""
-    mart = Mart(spark, data_dir)
-    return sales.customers_without_orders(mart.customers, mart.orders)
+    orders, customers = Mart(spark, data_dir).conformed("orders", "customers")
+    return sales.customers_without_orders(customers, orders)
 
 
 def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed products no conformed order line refers to."""
-    mart = Mart(spark, data_dir)
-    return sales.products_never_ordered(mart.products, mart.orders)
+    orders, products = Mart(spark, data_dir).conformed("orders", "products")
+    return sales.products_never_ordered(products, orders)
 
 
 def orders_per_customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,8 +323,8 @@ def ship_before_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged prices against list prices per product."""
-    mart = Mart(spark, data_dir)
-    return sales.price_list_variance(mart.orders, mart.products)
+    orders, products = Mart(spark, data_dir).conformed("orders", "products")
+    return sales.price_list_variance(orders, products)
 
 
 def customer_contact_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,14 +364,14 @@ def postal_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How conformed lines match customers and products: orphans and fan-out."""
-    mart = Mart(spark, data_dir)
-    return audits.join_coverage(spark, mart.orders, mart.customers, mart.products)
+    orders, customers, products = Mart(spark, data_dir).conformed("orders", "customers", "products")
+    return audits.join_coverage(orders, customers, products)
 
 
 def product_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-listed products and what their extra listings add to the details."""
-    mart = Mart(spark, data_dir)
-    return audits.product_fanout_report(mart.orders, mart.products)
+    orders, products = Mart(spark, data_dir).conformed("orders", "products")
+    return audits.product_fanout_report(orders, products)
 
 
 def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer": gold.profit_by_customer(mart.summary, ordered=False),
         "customer_year": mart.by_customer_year,
     }
-    return audits.profit_reconciliation(spark, mart.orders, mart.details, mart.summary, reports)
+    return audits.profit_reconciliation(mart.orders, mart.details, mart.summary, reports)
 
 
 # --- approximate and sampled views ------------------------------------------
@@ -478,11 +478,11 @@ def customer_segmentation_clusters(spark: SparkSession, data_dir: str) -> DataFr
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted customer segment from purchase behaviour."""
-    mart = Mart(spark, data_dir)
-    return models.segment_classifier(mart.orders, mart.customers, mart.products)
+    orders, customers, products = Mart(spark, data_dir).conformed("orders", "customers", "products")
+    return models.segment_classifier(orders, customers, products)
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category with a three-month forecast."""
-    mart = Mart(spark, data_dir)
-    return models.monthly_sales_forecast(mart.orders, mart.products)
+    orders, products = Mart(spark, data_dir).conformed("orders", "products")
+    return models.monthly_sales_forecast(orders, products)

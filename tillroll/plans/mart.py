@@ -48,12 +48,36 @@ class Mart:
     def products(self) -> DataFrame:
         return conform.conform_products(self.raw_products, check_keys=self.check_keys)
 
+    def conformed(self, *entities: str) -> list[DataFrame]:
+        """Conformed ``entities`` ('orders', 'customers', 'products'), keys checked in one job.
+
+        Entities already conformed are reused; the rest are checked together,
+        so a job over several entities pays for one gate job, not one each.
+        """
+        specs = {"orders": (conform.ORDERS, "raw_orders"),
+                 "customers": (conform.CUSTOMERS, "raw_customers"),
+                 "products": (conform.PRODUCTS, "raw_products")}
+        missing = [e for e in entities if e not in self.__dict__]
+        if missing:
+            done = conform.conform_all(
+                [(getattr(self, specs[e][1]), specs[e][0]) for e in missing],
+                check_keys=self.check_keys,
+            )
+            self.__dict__.update(dict(zip(missing, done)))
+        return [self.__dict__[e] for e in entities]
+
+    def conform_everything(self) -> None:
+        """Conform all three entities with one combined key-check job."""
+        self.conformed("orders", "customers", "products")
+
     @functools.cached_property
     def details(self) -> DataFrame:
+        self.conform_everything()
         return star.order_details(self.orders, self.customers, self.products)
 
     @functools.cached_property
     def details_no_fanout(self) -> DataFrame:
+        self.conform_everything()
         return star.order_details(self.orders, self.customers, self.products, fanout=False)
 
     @functools.cached_property
