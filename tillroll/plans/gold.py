@@ -21,16 +21,22 @@ from tillroll.operators.ranking import top_k_with_ties
 SUMMARY_KEYS = ("year", "customer_id", "customer_name", "category", "sub_category")
 
 
-def profit_summary(details: DataFrame, *, ordered: bool = False) -> DataFrame:
+def profit_summary(details: DataFrame, *, ordered: bool = False,
+                   profit_in_cents: bool = False) -> DataFrame:
     """Profit per (year, customer_id, customer_name, category, sub_category).
 
     ``total_profit`` is the exact sum of the group's profit, fan-out copies
     included, rounded to 2 places; nulls are skipped and an all-null group
-    gives null.  ``product_id`` is not a grouping column.  With ``ordered``
-    rows are sorted by year, customer_id, category and sub_category, nulls
-    first.
+    gives null.  ``product_id`` is not a grouping column.  Profits are summed
+    as decimals, so unrounded inputs are rounded only once, after summing;
+    when the details' profit already has two places (``profit_in_cents``, as
+    :func:`tillroll.plans.star.order_details` produces) the sum runs on whole
+    cents in a long instead, which gives the same exact result more cheaply.
+    With ``ordered`` rows are sorted by year, customer_id, category and
+    sub_category, nulls first.
     """
-    summary = details.groupBy(*SUMMARY_KEYS).agg(sum_rounded("profit").alias("total_profit"))
+    total = sum_cents("profit") if profit_in_cents else sum_rounded("profit")
+    summary = details.groupBy(*SUMMARY_KEYS).agg(total.alias("total_profit"))
     if ordered:
         summary = summary.orderBy("year", "customer_id", "category", "sub_category")
     return summary

@@ -82,7 +82,7 @@ class Mart:
 
     @functools.cached_property
     def summary(self) -> DataFrame:
-        return gold.profit_summary(self.details)
+        return gold.profit_summary(self.details, profit_in_cents=True)
 
     @functools.cached_property
     def by_year_category(self) -> DataFrame:
