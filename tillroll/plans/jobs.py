@@ -332,6 +332,16 @@ def customer_contact_standardize(spark: SparkSession, data_dir: str) -> DataFram
     return sales.customer_contact_standardize(Mart(spark, data_dir).customers)
 
 
+def profit_margin_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and margin per order year and product category."""
+    return sales.profit_margin_by_category_year(Mart(spark, data_dir).details)
+
+
+def returning_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering customers per year and how many of them had ordered in an earlier year."""
+    return sales.returning_customers_by_year(Mart(spark, data_dir).orders)
+
+
 # --- audits -----------------------------------------------------------------
 
 

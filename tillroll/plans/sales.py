@@ -282,3 +282,32 @@ def customer_contact_standardize(customers: DataFrame) -> DataFrame:
         title_case(trim_spaces("customer_name")).alias("customer_name"),
         lower_text(trim_spaces("email")).alias("email"),
     )
+
+
+def profit_margin_by_category_year(details: DataFrame) -> DataFrame:
+    """Revenue, profit and margin (profit over revenue) per order year and category.
+
+    Over order details, fan-out copies included, so the margin matches the
+    published profit figures.  Margin is null when revenue is null or 0.
+    """
+    grouped = details.groupBy("year", "category").agg(
+        F.count(F.lit(1)).alias("rows"), _revenue(), _profit()
+    )
+    margin = F.when(F.col("revenue") != 0, F.col("profit") / F.col("revenue"))
+    return grouped.withColumn("margin", margin)
+
+
+def returning_customers_by_year(orders: DataFrame) -> DataFrame:
+    """Per order year: ordering customers, and those who had ordered in an earlier year.
+
+    Lines are reduced to distinct (customer, year) pairs first; each
+    customer's first year comes from one aggregate over those pairs.
+    """
+    active = orders.where(F.col("year").isNotNull()).select("customer_id", "year").distinct()
+    first = active.groupBy("customer_id").agg(F.min("year").alias("_first"))
+    tagged = active.join(first, "customer_id")
+    per_year = tagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_first") < F.col("year"), 1)).alias("returning"),
+    )
+    return per_year.withColumn("returning_share", F.col("returning") / F.col("customers"))

@@ -270,3 +270,22 @@ JOIN (SELECT DISTINCT order_id, sub_category FROM order_details) b
   ON a.order_id = b.order_id AND a.sub_category COLLATE "binary" < b.sub_category COLLATE "binary"
 GROUP BY 1, 2""",
 )
+
+PROFIT_MARGIN_BY_CATEGORY_YEAR_SQL = with_ctes(
+    MART_CTES,
+    select=f"""
+SELECT year, category, COUNT(*) AS rows, SUM(total_amount) AS revenue, {sum2('profit')} AS profit,
+       CASE WHEN SUM(total_amount) <> 0 THEN {sum2('profit')} / SUM(total_amount) END AS margin
+FROM order_details GROUP BY year, category""",
+)
+
+RETURNING_CUSTOMERS_BY_YEAR_SQL = with_ctes(
+    _ORDERS,
+    select="""
+SELECT a.year, COUNT(*) AS customers, COUNT(*) FILTER (WHERE f.first_year < a.year) AS returning,
+       COUNT(*) FILTER (WHERE f.first_year < a.year) / COUNT(*) AS returning_share
+FROM (SELECT DISTINCT customer_id, year FROM conformed_orders WHERE year IS NOT NULL) a
+JOIN (SELECT customer_id, MIN(year) AS first_year FROM conformed_orders WHERE year IS NOT NULL
+      GROUP BY customer_id) f ON a.customer_id = f.customer_id
+GROUP BY a.year""",
+)
