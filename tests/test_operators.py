@@ -191,3 +191,24 @@ def test_top_k_with_ties_matches_brute_force(spark):
             if rank <= 3:
                 expected.append((g, r[1], rank))
     assert got == sorted(expected)
+
+
+def test_lookup_join_routes_hot_keys_without_changing_the_result(spark):
+    from tillroll.operators.joins import hot_keys, lookup_join
+
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(999, None), (998, "nowhere")],
+        "id long, key string",
+    )
+    dim = spark.createDataFrame([("hot", "H"), ("k0", "A"), ("k3", "B"), ("k3", "B2")], "key string, name string")
+    hot = hot_keys(fact, "key", share=0.2)
+    assert list(hot) == ["hot"] and 0.6 < hot["hot"] < 0.7
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed = lookup_join(fact, dim, "key", lambda: hot)
+        plain = fact.join(dim, "key", "left")
+        assert sorted(map(tuple, routed.select(*plain.columns).collect()), key=str) == sorted(
+            map(tuple, plain.collect()), key=str)
+        assert "_salt" in routed._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, sum_cents
 from tillroll.functions.parse import iso_date, whole_number
+from tillroll.operators.joins import lookup_join
 from tillroll.plans.conform import ORDERS
 
 # Quarantine reasons, in the order conforming applies its rules.
@@ -124,7 +125,8 @@ def one_row(measures: dict[str, DataFrame]) -> DataFrame:
     return union.groupBy().pivot("_name", names).agg(F.first("_value"))
 
 
-def join_coverage(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def join_coverage(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                  hot_customers=None, hot_products=None) -> DataFrame:
     """One row: conformed lines, orphans per dimension, multi-listed products, detail rows.
 
     Every line is tagged with its customer match and product listing count
@@ -132,9 +134,9 @@ def join_coverage(orders: DataFrame, customers: DataFrame, products: DataFrame)
     """
     known_customers = customers.select("customer_id").distinct().withColumn("_c", F.lit(1))
     listings = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_listings"))
-    tagged = orders.select("customer_id", "product_id").join(
-        known_customers, "customer_id", "left"
-    ).join(listings, "product_id", "left")
+    lines = orders.select("customer_id", "product_id")
+    tagged = lookup_join(lines, known_customers, "customer_id", hot_customers)
+    tagged = lookup_join(tagged, listings, "product_id", hot_products)
     row = one_row({
         "conformed_lines": tagged.agg(F.count(F.lit(1))),
         "lines_without_customer": tagged.agg(F.count(F.when(F.col("_c").isNull(), 1))),

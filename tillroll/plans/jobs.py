@@ -253,8 +253,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_region_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, lines and orders per customer region and segment."""
-    orders, customers = Mart(spark, data_dir).conformed("orders", "customers")
-    return sales.sales_by_region_segment(orders, customers)
+    mart = Mart(spark, data_dir)
+    orders, customers = mart.conformed("orders", "customers")
+    return sales.sales_by_region_segment(orders, customers, lambda: mart.hot("Customer_ID"))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +295,9 @@ def loss_lines_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_order_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and average order value per customer segment."""
-    orders, customers = Mart(spark, data_dir).conformed("orders", "customers")
-    return sales.average_order_value_by_segment(orders, customers)
+    mart = Mart(spark, data_dir)
+    orders, customers = mart.conformed("orders", "customers")
+    return sales.average_order_value_by_segment(orders, customers, lambda: mart.hot("Customer_ID"))
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,8 +325,9 @@ def ship_before_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged prices against list prices per product."""
-    orders, products = Mart(spark, data_dir).conformed("orders", "products")
-    return sales.price_list_variance(orders, products)
+    mart = Mart(spark, data_dir)
+    orders, products = mart.conformed("orders", "products")
+    return sales.price_list_variance(orders, products, lambda: mart.hot("Product_ID"))
 
 
 def customer_contact_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,8 +377,10 @@ def postal_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How conformed lines match customers and products: orphans and fan-out."""
-    orders, customers, products = Mart(spark, data_dir).conformed("orders", "customers", "products")
-    return audits.join_coverage(orders, customers, products)
+    mart = Mart(spark, data_dir)
+    orders, customers, products = mart.conformed("orders", "customers", "products")
+    return audits.join_coverage(orders, customers, products,
+                                lambda: mart.hot("Customer_ID"), lambda: mart.hot("Product_ID"))
 
 
 def product_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,11 +493,14 @@ def customer_segmentation_clusters(spark: SparkSession, data_dir: str) -> DataFr
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted customer segment from purchase behaviour."""
-    orders, customers, products = Mart(spark, data_dir).conformed("orders", "customers", "products")
-    return models.segment_classifier(orders, customers, products)
+    mart = Mart(spark, data_dir)
+    orders, customers, products = mart.conformed("orders", "customers", "products")
+    return models.segment_classifier(orders, customers, products,
+                                     hot_products=lambda: mart.hot("Product_ID"))
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category with a three-month forecast."""
-    orders, products = Mart(spark, data_dir).conformed("orders", "products")
-    return models.monthly_sales_forecast(orders, products)
+    mart = Mart(spark, data_dir)
+    orders, products = mart.conformed("orders", "products")
+    return models.monthly_sales_forecast(orders, products, hot_products=lambda: mart.hot("Product_ID"))

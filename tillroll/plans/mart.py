@@ -11,6 +11,9 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.joins import hot_keys
 
 from tillroll.plans import conform, gold, star
 from tillroll.sources.raw import read_raw
@@ -70,15 +73,25 @@ class Mart:
         """Conform all three entities with one combined key-check job."""
         self.conformed("orders", "customers", "products")
 
+    def hot(self, raw_column: str) -> dict:
+        """Keys carrying a large share of the raw order lines (one aggregate over one column)."""
+        return hot_keys(self.raw_orders.select(F.col(raw_column).alias("k")), "k")
+
+    def _details(self, fanout: bool) -> DataFrame:
+        self.conform_everything()
+        return star.order_details(
+            self.orders, self.customers, self.products, fanout=fanout,
+            hot_customers=lambda: self.hot("Customer_ID"),
+            hot_products=lambda: self.hot("Product_ID"),
+        )
+
     @functools.cached_property
     def details(self) -> DataFrame:
-        self.conform_everything()
-        return star.order_details(self.orders, self.customers, self.products)
+        return self._details(fanout=True)
 
     @functools.cached_property
     def details_no_fanout(self) -> DataFrame:
-        self.conform_everything()
-        return star.order_details(self.orders, self.customers, self.products, fanout=False)
+        return self._details(fanout=False)
 
     @functools.cached_property
     def summary(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_cents
 from tillroll.functions.text import lower_text, title_case, trim_spaces
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import count_better
 from tillroll.session import checkpoint_dir
 
@@ -31,15 +32,17 @@ def _profit() -> Column:
     return sum_cents("profit").alias("profit")
 
 
-def sales_by_region_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_by_region_segment(orders: DataFrame, customers: DataFrame, hot_customers=None) -> DataFrame:
     """Lines, orders, revenue and profit per customer (region, segment).
 
     No product join, so no fan-out; a line with no customer falls into the
-    null region and segment.
+    null region and segment.  ``hot_customers`` (see
+    :func:`tillroll.operators.joins.lookup_join`) spreads the lines of
+    customers holding a large share of them.
     """
     dims = customers.select("customer_id", "region", "segment")
     return (
-        orders.join(dims, "customer_id", "left")
+        lookup_join(orders, dims, "customer_id", hot_customers)
         .groupBy("region", "segment")
         .agg(F.count(F.lit(1)).alias("lines"), _orders_count(), _revenue(), _profit())
     )
@@ -184,7 +187,8 @@ def loss_lines_by_subcategory(details: DataFrame) -> DataFrame:
     )
 
 
-def average_order_value_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def average_order_value_by_segment(orders: DataFrame, customers: DataFrame,
+                                   hot_customers=None) -> DataFrame:
     """Orders and average and largest order value per customer segment.
 
     An order is a distinct (order_id, customer_id); its value sums its lines'
@@ -198,7 +202,7 @@ def average_order_value_by_segment(orders: DataFrame, customers: DataFrame) -> D
     )
     dims = customers.select("customer_id", "segment")
     return (
-        per_order.join(dims, "customer_id", "left")
+        lookup_join(per_order, dims, "customer_id", hot_customers)
         .groupBy("segment")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -209,8 +213,13 @@ def average_order_value_by_segment(orders: DataFrame, customers: DataFrame) -> D
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Conformed customers that no conformed line refers to (an anti-join)."""
-    return customers.join(orders.select("customer_id"), "customer_id", "left_anti").select(
+    """Conformed customers that no conformed line refers to (an anti-join).
+
+    The lines are reduced to distinct customer ids first (map-side), so a
+    customer with a large share of the lines sends one row per task.
+    """
+    ordering = orders.select("customer_id").distinct()
+    return customers.join(ordering, "customer_id", "left_anti").select(
         "customer_id", "customer_name", "segment", "region"
     )
 
@@ -218,7 +227,7 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 def products_never_ordered(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Listed product ids that no conformed line refers to, with their listing count."""
     listings = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("listings"))
-    return listings.join(orders.select("product_id"), "product_id", "left_anti")
+    return listings.join(orders.select("product_id").distinct(), "product_id", "left_anti")
 
 
 # Order-count buckets of the customer histogram: (label, lowest, highest or None).
@@ -253,7 +262,7 @@ def ship_before_order_report(orders: DataFrame) -> DataFrame:
     return grouped.withColumn("share", share)
 
 
-def price_list_variance(orders: DataFrame, products: DataFrame) -> DataFrame:
+def price_list_variance(orders: DataFrame, products: DataFrame, hot_products=None) -> DataFrame:
     """Charged prices against list prices, per product with both.
 
     List prices are reduced to (min, max) per product before the join, so
@@ -265,7 +274,8 @@ def price_list_variance(orders: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.min("price_per_product").alias("min_list_price"),
              F.max("price_per_product").alias("max_list_price"))
     )
-    lines = orders.select("product_id", "price").join(lists, "product_id")
+    priced = lookup_join(orders.select("product_id", "price"), lists, "product_id", hot_products)
+    lines = priced.where(F.col("max_list_price").isNotNull())
     return lines.groupBy("product_id", "min_list_price", "max_list_price").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg("price").alias("avg_price"),

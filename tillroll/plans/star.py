@@ -1,10 +1,12 @@
 """The star join: conformed order lines with customers and products.
 
-Both joins are left outer equi-joins with keys compared exactly.  Neither
-side carries a hint: at scale the customer and product tables grow with the
-order lines, so Spark plans sort-merge joins, and adaptive execution turns a
-join into a broadcast only when it measures a side as small, and splits the
-partitions of a customer that places a large share of the lines.
+Both joins are left outer equi-joins with keys compared exactly.  At scale
+the customer and product tables grow with the order lines, so a dimension is
+broadcast only when its estimated size is under the broadcast threshold;
+otherwise the join shuffles, and the lines of hot keys (a customer placing a
+large share of all lines) can be routed through a broadcast of their few
+dimension rows (:func:`tillroll.operators.joins.lookup_join`).  Adaptive
+execution additionally splits skewed shuffle partitions at run time.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money
 from tillroll.operators.columns import fill_defaults
+from tillroll.operators.joins import lookup_join
 
 # Columns of the order details table, in order.
 DETAIL_COLUMNS = (
@@ -45,6 +48,8 @@ def order_details(
     products: DataFrame,
     *,
     fanout: bool = True,
+    hot_customers=None,
+    hot_products=None,
 ) -> DataFrame:
     """Join conformed lines, customers and products into the 15 detail columns.
 
@@ -54,6 +59,9 @@ def order_details(
     every line appears exactly once.  A line with no customer keeps null
     name and country; a missing product or a null product attribute gives
     ``'Unknown'``.  Profit is rounded to 2 places, half away from zero.
+    ``hot_customers`` and ``hot_products`` name keys whose lines are joined
+    through a broadcast of their dimension rows (see
+    :func:`tillroll.operators.joins.hot_keys`).
     """
     dims_customers = customers.select("customer_id", "customer_name", "country")
     dims_products = (
@@ -61,9 +69,8 @@ def order_details(
         if fanout
         else one_listing_per_product(products)
     )
-    joined = orders.join(dims_customers, "customer_id", "left").join(
-        dims_products, "product_id", "left"
-    )
+    joined = lookup_join(orders, dims_customers, "customer_id", hot_customers)
+    joined = lookup_join(joined, dims_products, "product_id", hot_products)
     joined = fill_defaults(joined, {"category": UNKNOWN, "sub_category": UNKNOWN})
     return joined.withColumn("profit", round_money("profit", 2)).select(*DETAIL_COLUMNS)
 
