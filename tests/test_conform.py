@@ -23,6 +23,7 @@ def line(row_id, price="100", qty="2", discount="0.1", profit="20.1234", order_i
             discount, profit)
 
 
+# Customers, products and order lines below are made up for the tests.
 def customers(spark, rows=(("C1", "Ann", "US", "01234"),)):
     return spark.createDataFrame(list(rows), "`Customer ID` string, `Customer Name` string, Country string, `Postal Code` string")
 

@@ -5,7 +5,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import (

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.plans import conform, gold, star
 from tillroll.streaming import jobs as stream

@@ -89,11 +89,17 @@ def key_failures(df: DataFrame, keys: Sequence[str], table_name: str = "table")
 
 
 def row_fingerprints(df: DataFrame, exclude: Sequence[str]) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of a whole row, nulls told apart from values."""
+    """Two independent 64-bit hashes of a whole row, nulls told apart from values.
+
+    A bit mask of the null columns enters both hashes, so rows that differ
+    only in where a null sits hash differently.
+    """
     cols = [F.col(c) for c in df.columns if c not in exclude]
-    null_mask = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    null_mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols):
+        null_mask = null_mask + F.when(c.isNull(), F.lit(1 << (i % 62))).otherwise(F.lit(0))
     first = F.xxhash64(null_mask, *cols)
-    second = F.xxhash64(F.lit("row"), *reversed(cols), null_mask)
+    second = F.xxhash64(F.lit(0x5EED), *reversed(cols), null_mask)
     return first, second
 
 
