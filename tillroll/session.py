@@ -27,10 +27,36 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply :data:`RECOMMENDED_CONF` to a running session (runtime settings only)."""
+# Settings for the streaming jobs: keyed state (seen rows, running totals)
+# grows with the number of keys, so it lives in RocksDB rather than on the heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_recommended_conf(spark: SparkSession, *, streaming: bool = False) -> None:
+    """Apply :data:`RECOMMENDED_CONF` (and :data:`STREAMING_CONF`) to a running session.
+
+    The state store provider must be set before a streaming query first
+    starts from its checkpoint; it cannot change for an existing checkpoint.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if streaming:
+        for key, value in STREAMING_CONF.items():
+            spark.conf.set(key, value)
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20) -> int:
+    """A starting shuffle partition count for ``input_bytes`` of input.
+
+    Adaptive execution coalesces small partitions after each shuffle, so it
+    is safe to start high: one partition per ``partition_bytes`` of input
+    keeps every task's share of a shuffle within executor memory.
+    """
+    return max(1, -(-input_bytes // partition_bytes))
 
 
 def warehouse_dir(spark: SparkSession) -> str:
