@@ -97,3 +97,23 @@ def test_sums_are_exact(spark):
     assert tenths.agg(sum_cents("x")).first()[0] == 1.0
     nulls = spark.createDataFrame([(None,)], "x double")
     assert nulls.agg(sum_cents("x"), sum_rounded("x")).first() == (None, None)
+
+
+def _whole_number_reference(text):
+    if text is None:
+        return None
+    stripped = text.strip(" ")
+    body = stripped[1:] if stripped[:1] in "+-" else stripped
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(stripped)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" +-0123456789.aN\t", max_size=8),
+                          st.integers(-(2**64), 2**64).map(str)), min_size=1, max_size=40))
+@settings(max_examples=25, deadline=None)
+def test_whole_number_matches_its_definition(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "q string")
+    got = [r[0] for r in df.select(whole_number("q")).collect()]
+    assert got == [_whole_number_reference(v) for v in values]

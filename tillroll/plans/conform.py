@@ -95,7 +95,8 @@ PRODUCTS = EntitySpec(
 )
 
 
-def _typed(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+def typed_rows(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Steps 1 to 3: names, lenient types and dates, required ids."""
     df = normalize_columns(raw)
     df = cast_columns(df, {c: t for c, t in spec.types.items() if c in df.columns})
     dates = [c for c in spec.dates if c in df.columns]
@@ -112,7 +113,8 @@ def _collapse(df: DataFrame) -> DataFrame:
     return df.dropDuplicates() if len(business) == len(df.columns) else df.dropDuplicates(business)
 
 
-def _finish(df: DataFrame, spec: EntitySpec) -> DataFrame:
+def finish_rows(df: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Steps 6 and 7: lower bounds, derived columns and the column order."""
     for column, bound in spec.lower_bounds.items():
         df = df.where(F.col(column) > F.lit(bound))
     if spec.derived:
@@ -139,13 +141,13 @@ def conform(raw: DataFrame, spec: EntitySpec, *, check_keys: bool = True) -> Dat
     With ``check_keys`` the key gate runs immediately (one job) and raises
     :class:`tillroll.operators.KeyCheckError`; the returned plan is lazy.
     """
-    df = _typed(raw, spec)
+    df = typed_rows(raw, spec)
     gate = key_gate(df, spec) if check_keys else None
     if gate is not None:
         enforce([gate])
     if spec.collapse_copies:
         df = _collapse(df)
-    return _finish(df, spec)
+    return finish_rows(df, spec)
 
 
 def conform_all(
@@ -156,14 +158,14 @@ def conform_all(
     Nothing is returned, and so nothing can be written, unless every key
     holds; the error names every failing entity.
     """
-    typed = [(_typed(raw, spec), spec) for raw, spec in pairs]
+    typed = [(typed_rows(raw, spec), spec) for raw, spec in pairs]
     if check_keys:
         enforce([g for g in (key_gate(df, spec) for df, spec in typed) if g is not None])
     out = []
     for df, spec in typed:
         if spec.collapse_copies:
             df = _collapse(df)
-        out.append(_finish(df, spec))
+        out.append(finish_rows(df, spec))
     return out
 
 
