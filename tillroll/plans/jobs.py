@@ -340,6 +340,12 @@ def profit_margin_by_category_year(spark: SparkSession, data_dir: str) -> DataFr
     return sales.profit_margin_by_category_year(Mart(spark, data_dir).details)
 
 
+def region_year_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and margin per customer region and order year."""
+    mart = Mart(spark, data_dir)
+    return sales.region_year_profit_margin(mart.details, mart.customers, lambda: mart.hot("Customer_ID"))
+
+
 def returning_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering customers per year and how many of them had ordered in an earlier year."""
     return sales.returning_customers_by_year(Mart(spark, data_dir).orders)

@@ -321,3 +321,20 @@ def returning_customers_by_year(orders: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_first") < F.col("year"), 1)).alias("returning"),
     )
     return per_year.withColumn("returning_share", F.col("returning") / F.col("customers"))
+
+
+def region_year_profit_margin(details: DataFrame, customers: DataFrame, hot_customers=None) -> DataFrame:
+    """Revenue, profit and margin per customer region and order year.
+
+    Over order details (fan-out copies included, as published), each row
+    placed in its customer's region; lines of unknown customers form the null
+    region.  Margin is profit over revenue, null when revenue is null or 0.
+    """
+    regions = customers.select("customer_id", "region")
+    placed = lookup_join(details, regions, "customer_id", hot_customers)
+    grouped = placed.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("rows"), _revenue(), _profit()
+    )
+    return grouped.withColumn(
+        "margin", F.when(F.col("revenue") != 0, F.col("profit") / F.col("revenue"))
+    )

@@ -289,3 +289,12 @@ JOIN (SELECT customer_id, MIN(year) AS first_year FROM conformed_orders WHERE ye
       GROUP BY customer_id) f ON a.customer_id = f.customer_id
 GROUP BY a.year""",
 )
+
+REGION_YEAR_PROFIT_MARGIN_SQL = with_ctes(
+    MART_CTES,
+    select=f"""
+SELECT c.region, d.year, COUNT(*) AS rows, SUM(d.total_amount) AS revenue, {sum2('d.profit')} AS profit,
+       CASE WHEN SUM(d.total_amount) <> 0 THEN {sum2('d.profit')} / SUM(d.total_amount) END AS margin
+FROM order_details d LEFT JOIN conformed_customers c ON d.customer_id = c.customer_id
+GROUP BY c.region, d.year""",
+)
