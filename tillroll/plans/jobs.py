@@ -68,24 +68,37 @@ def profit_summary(spark: SparkSession, data_dir: str, store: TableStore | None
     return stored.orderBy("year", "customer_id", "category", "sub_category")
 
 
-def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report: profit per order year."""
-    return gold.profit_by_year(Mart(spark, data_dir).summary)
+def _summary(spark: SparkSession, data_dir: str, store: TableStore | None) -> DataFrame:
+    """The gold summary: the published table when ``store`` is given, else built from raw."""
+    if store is not None:
+        return store.read("gold_aggregate_profit")
+    return Mart(spark, data_dir).summary
 
 
-def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_year(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Report: profit per order year.
+
+    With ``store`` the report reads the published gold table, as a report
+    scheduled after a refresh would; otherwise it builds the summary from
+    the raw tables in ``data_dir``.  The same holds for the other three
+    summary reports.
+    """
+    return gold.profit_by_year(_summary(spark, data_dir, store))
+
+
+def profit_by_year_category(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Report: profit per order year and product category."""
-    return gold.profit_by_year_category(Mart(spark, data_dir).summary)
+    return gold.profit_by_year_category(_summary(spark, data_dir, store))
 
 
-def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_customer(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Report: all-time profit per customer, most profitable first."""
-    return gold.profit_by_customer(Mart(spark, data_dir).summary)
+    return gold.profit_by_customer(_summary(spark, data_dir, store))
 
 
-def profit_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_customer_year(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Report: profit per customer and order year."""
-    return gold.profit_by_customer_year(Mart(spark, data_dir).summary)
+    return gold.profit_by_customer_year(_summary(spark, data_dir, store))
 
 
 def profit_rollup_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
