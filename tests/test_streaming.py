@@ -115,3 +115,38 @@ def test_late_rows_side_table(spark, tmp_path):
                             str(tmp_path / "ckpt"))
     rows = [tuple(r) for r in spark.read.parquet(str(tmp_path / "late")).collect()]
     assert rows == [(1, "2023-01-05", "orders/2023/02/01/a.json", 27)]
+
+
+def test_heavily_repeated_row_is_folded_in_chunks(spark, tmp_path):
+    watch = tmp_path / "in"
+    copies = [order(7, "orders/2023/01/05/a.json")] * 5000 + [order(7, "orders/2023/01/04/z.json")]
+    deliver(watch, copies + [order(8, "orders/2023/01/05/a.json")])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        first = str(tmp_path / "first")
+        stream.append_to_folder(stream.first_delivery_per_row_id(order_file_stream(spark, str(watch))), first,
+                                str(tmp_path / "c0"))
+        rows = {r.Row_ID: r.source_file for r in spark.read.parquet(first).collect()}
+        assert rows == {7: "orders/2023/01/04/z.json", 8: "orders/2023/01/05/a.json"}
+        bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+        stream.append_to_folder(stream.landed_orders(order_file_stream(spark, str(watch))), bronze, str(tmp_path / "c1"))
+        landed = table_stream(spark, bronze, spark.read.parquet(bronze).schema)
+        # Two files carry row 7: the copies differ in source_file, so conforming must stop.
+        with pytest.raises(Exception, match="row_id 7"):
+            stream.append_to_folder(stream.conform_order_stream(landed), silver, str(tmp_path / "c2"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_conform_stream_collapses_many_exact_copies(spark, tmp_path):
+    watch = tmp_path / "in"
+    deliver(watch, [order(9, "orders/2023/01/05/a.json")] * 3000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+        stream.append_to_folder(stream.landed_orders(order_file_stream(spark, str(watch))), bronze, str(tmp_path / "c1"))
+        landed = table_stream(spark, bronze, spark.read.parquet(bronze).schema)
+        stream.append_to_folder(stream.conform_order_stream(landed), silver, str(tmp_path / "c2"))
+        assert [r.row_id for r in spark.read.parquet(silver).collect()] == [9]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
