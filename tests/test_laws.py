@@ -89,3 +89,19 @@ def test_sample_is_about_one_percent_per_year(spark, sf01):
     for year, n in sizes.items():
         assert abs(kept.get(year, 0) - 0.01 * n) <= 4 * (0.01 * 0.99 * n) ** 0.5 + 1
     assert sample.select("row_id").distinct().count() == sample.count()
+
+
+def test_quarantine_emits_every_extra_copy_in_chunks(spark):
+    from tillroll.plans import audits
+
+    # Made-up order lines for the test: one line delivered 10 times, one twice, one once.
+    row = (1, "O1", "2023-01-01", "2023-01-02", "First", "C1", "P1", "2", 5.0, 0.0, 1.0, "f.json")
+    other = (2, "O2", "2023-01-01", "2023-01-02", "First", "C1", "P1", "2", 5.0, 0.0, 1.0, "f.json")
+    single = (3, "O3", "2023-01-01", "2023-01-02", "First", "C1", "P1", "2", 5.0, 0.0, 1.0, "f.json")
+    schema = ("Row_ID long, Order_ID string, Order_Date string, Ship_Date string, Ship_Mode string, "
+              "Customer_ID string, Product_ID string, Quantity string, Price double, Discount double, "
+              "Profit double, source_file string")
+    raw = spark.createDataFrame([row] * 10 + [other] * 2 + [single], schema)
+    out = audits.quarantine_orders(raw, copy_chunk=3)
+    got = Counter((r.Row_ID, r.reason) for r in out.collect())
+    assert got == {(1, "repeated"): 9, (2, "repeated"): 1}

@@ -23,7 +23,11 @@ QUARANTINE_COLUMNS = ("Row_ID", "Order_ID", "Customer_ID", "Product_ID", "Quanti
                       "source_file", "reason")
 
 
-def quarantine_orders(raw: DataFrame) -> DataFrame:
+# Copies of one repeated row are emitted in chunks of at most this many rows.
+COPY_CHUNK = 100_000
+
+
+def quarantine_orders(raw: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Every raw order line that conforming drops, with the first rule it breaks.
 
     'missing_id': an order, customer or product id is null.  'repeated':
@@ -38,10 +42,17 @@ def quarantine_orders(raw: DataFrame) -> DataFrame:
         has_ids = has_ids & F.col(c).isNotNull()
     missing = raw.where(~has_ids).withColumn("reason", F.lit("missing_id"))
     copies = raw.where(has_ids).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    extra = F.col("_copies") - 1
+    chunks = (
+        copies.where(extra > 0)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                   (F.ceil(extra / copy_chunk) - 1).cast("long"))))
+        .withColumn("_size", F.least(F.lit(copy_chunk).cast("long"), extra - F.col("_chunk") * copy_chunk))
+        .repartition(F.xxhash64(*raw.columns, F.col("_chunk")))
+    )
     repeated = (
-        copies.where(F.col("_copies") > 1)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
-        .drop("_copies", "_copy")
+        chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+        .drop("_copies", "_chunk", "_size", "_copy")
         .withColumn("reason", F.lit("repeated"))
     )
     quantity = whole_number("Quantity")
