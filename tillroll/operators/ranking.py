@@ -43,6 +43,7 @@ def count_better(
     larger_is_better: bool,
     out_col: str = "better",
     ranges: int = 200,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Attach, to every row, how many rows have a strictly better value.
 
@@ -53,14 +54,18 @@ def count_better(
     better ranges (a table of ``ranges`` rows) are added.  The result is
     exact; the quantiles only balance the work.  ``df`` is read twice and
     joined back on the value, so it must be deterministic: checkpoint an input
-    whose values are floating-point sums.
+    whose values are floating-point sums.  ``cuts`` gives the range
+    boundaries directly (for example from one ``approxQuantile`` call over
+    several columns), saving the quantile job.
     """
     distinct = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(value_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    cuts = sorted(set(distinct.approxQuantile(value_col, [i / ranges for i in range(1, ranges)], 0.001)))
+    if cuts is None:
+        cuts = distinct.approxQuantile(value_col, [i / ranges for i in range(1, ranges)], 0.001)
+    cuts = sorted(set(cuts))
     # Range index: the number of cut points at or below the value.
     cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
     value = F.col(value_col).cast("double")

@@ -110,9 +110,16 @@ def rfm_scores(history: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     checkpoint_dir(base.sparkSession)
     base = base.checkpoint(eager=True)
     n = base.count()
-    scored = count_better(base, "recency_days", larger_is_better=False, out_col="_kr")
-    scored = count_better(scored, "frequency", larger_is_better=True, out_col="_kf")
-    scored = count_better(scored, "monetary", larger_is_better=True, out_col="_km")
+    # Range boundaries for the three rankings, from one quantile pass.
+    measures = ["recency_days", "frequency", "monetary"]
+    probabilities = [i / 200 for i in range(1, 200)]
+    cuts = dict(zip(measures, base.approxQuantile(measures, probabilities, 0.001)))
+    scored = count_better(base, "recency_days", larger_is_better=False, out_col="_kr",
+                          cuts=cuts["recency_days"])
+    scored = count_better(scored, "frequency", larger_is_better=True, out_col="_kf",
+                          cuts=cuts["frequency"])
+    scored = count_better(scored, "monetary", larger_is_better=True, out_col="_km",
+                          cuts=cuts["monetary"])
     total = F.lit(max(n, 1))
     scored = scored.select(
         "customer_id", "recency_days", "frequency", "monetary",
