@@ -21,8 +21,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys carrying at least this share of the fact rows are treated as hot.
+# Keys carrying at least this share of the fact rows are always treated as hot.
 HOT_SHARE = 0.01
+# A key is also hot when it would fill this many average shuffle partitions.
+HOT_PARTITIONS = 4
 # Upper bound on the salt values of one key.
 MAX_SALTS = 4096
 
@@ -45,12 +47,25 @@ def broadcast_threshold(df: DataFrame) -> int:
     return int(match.group(1)) * _UNITS[match.group(2).lower()]
 
 
-def hot_keys(keys: DataFrame, key: str, share: float = HOT_SHARE) -> dict:
+def hot_share(df: DataFrame) -> float:
+    """The share of rows above which a key overloads a shuffle partition.
+
+    A key is hot when it holds :data:`HOT_PARTITIONS` average partitions'
+    worth of rows (for ``spark.sql.shuffle.partitions`` partitions), and in
+    any case at :data:`HOT_SHARE`; with 2000 partitions that is 0.2%.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return min(HOT_SHARE, HOT_PARTITIONS / max(partitions, 1))
+
+
+def hot_keys(keys: DataFrame, key: str, share: float | None = None) -> dict:
     """Values of ``key`` carried by at least ``share`` of the rows, with their shares.
 
-    One partial-aggregated count per key; at most ``1 / share`` values can
-    qualify, so what reaches the driver has a proven bound.
+    ``share`` defaults to :func:`hot_share`.  One partial-aggregated count
+    per key; at most ``1 / share`` values can qualify, so what reaches the
+    driver has a proven bound.
     """
+    share = hot_share(keys) if share is None else share
     counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
