@@ -3,10 +3,10 @@
 Both joins are left outer equi-joins with keys compared exactly.  At scale
 the customer and product tables grow with the order lines, so a dimension is
 broadcast only when its estimated size is under the broadcast threshold;
-otherwise the join shuffles, and the lines of hot keys (a customer placing a
-large share of all lines) can be routed through a broadcast of their few
-dimension rows (:func:`tillroll.operators.joins.lookup_join`).  Adaptive
-execution additionally splits skewed shuffle partitions at run time.
+otherwise the join shuffles, and hot keys (a customer placing a large share
+of all lines) are salted so their lines spread over many tasks
+(:func:`tillroll.operators.joins.lookup_join`).  Adaptive execution
+additionally splits skewed shuffle partitions at run time.
 """
 
 from __future__ import annotations
@@ -59,9 +59,10 @@ def order_details(
     every line appears exactly once.  A line with no customer keeps null
     name and country; a missing product or a null product attribute gives
     ``'Unknown'``.  Profit is rounded to 2 places, half away from zero.
-    ``hot_customers`` and ``hot_products`` name keys whose lines are joined
-    through a broadcast of their dimension rows (see
-    :func:`tillroll.operators.joins.hot_keys`).
+    ``hot_customers`` and ``hot_products`` map hot keys to their share of
+    the lines, or are functions returning that map (see
+    :func:`tillroll.operators.joins.hot_keys`); their lines are salted when
+    the dimension is too large to broadcast.
     """
     dims_customers = customers.select("customer_id", "customer_name", "country")
     dims_products = (
