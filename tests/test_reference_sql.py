@@ -32,7 +32,8 @@ CONFORMED = {
         "orders_per_customer_histogram", "ship_before_order_report", "price_list_variance",
         "customer_contact_standardize", "quarantine_orders", "join_coverage", "product_fanout_report",
         "profit_reconciliation", "basket_pairs", "profit_margin_by_category_year",
-        "returning_customers_by_year", "region_year_profit_margin")},
+        "returning_customers_by_year", "region_year_profit_margin",
+        "customer_first_purchase_category")},
 }
 
 # Jobs over the raw tables only; also compared on the odd tables (nulls, repeats).

@@ -359,6 +359,12 @@ def region_year_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.region_year_profit_margin(mart.details, mart.customers, lambda: mart.hot("Customer_ID"))
 
 
+def customer_first_purchase_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of each customer's first order day against those bought later."""
+    mart = Mart(spark, data_dir)
+    return sales.customer_first_purchase_category(mart.details, lambda: mart.hot("Customer_ID"))
+
+
 def returning_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering customers per year and how many of them had ordered in an earlier year."""
     return sales.returning_customers_by_year(Mart(spark, data_dir).orders)

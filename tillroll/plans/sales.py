@@ -345,3 +345,26 @@ def region_year_profit_margin(details: DataFrame, customers: DataFrame, hot_cust
     return grouped.withColumn(
         "margin", F.when(F.col("revenue") != 0, F.col("profit") / F.col("revenue"))
     )
+
+
+def customer_first_purchase_category(details: DataFrame, hot_customers=None) -> DataFrame:
+    """Categories of each customer's first order day against those bought later.
+
+    Over dated order-detail rows.  first_categories: distinct categories
+    bought on the customer's first order date; later_categories: those bought
+    on later dates; new_later_categories: how many later categories were not
+    in the first purchase.  Lists are sorted by code point and are bounded by
+    the category vocabulary, so no customer's lines are gathered in one place.
+    """
+    lines = details.where(F.col("order_date").isNotNull()).select("customer_id", "order_date", "category")
+    first = lines.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    placed = lookup_join(lines, first, "customer_id", hot_customers)
+    on_first = F.col("order_date") == F.col("first_order_date")
+    grouped = placed.groupBy("customer_id", "first_order_date").agg(
+        F.array_sort(F.collect_set(F.when(on_first, F.col("category")))).alias("first_categories"),
+        F.array_sort(F.collect_set(F.when(~on_first, F.col("category")))).alias("later_categories"),
+    )
+    return grouped.withColumn(
+        "new_later_categories",
+        F.size(F.array_except("later_categories", "first_categories")).cast("long"),
+    )

@@ -298,3 +298,23 @@ SELECT c.region, d.year, COUNT(*) AS rows, SUM(d.total_amount) AS revenue, {sum2
 FROM order_details d LEFT JOIN conformed_customers c ON d.customer_id = c.customer_id
 GROUP BY c.region, d.year""",
 )
+
+CUSTOMER_FIRST_PURCHASE_CATEGORY_SQL = with_ctes(
+    MART_CTES,
+    select="""
+SELECT customer_id, first_order_date, first_categories, later_categories,
+       CAST(len(list_filter(later_categories, lambda c: NOT list_contains(first_categories, c))) AS BIGINT)
+         AS new_later_categories
+FROM (
+  SELECT d.customer_id, f.first_order_date,
+         COALESCE(list_sort(list(DISTINCT d.category) FILTER (WHERE d.order_date = f.first_order_date)), [])
+           AS first_categories,
+         COALESCE(list_sort(list(DISTINCT d.category) FILTER (WHERE d.order_date > f.first_order_date)), [])
+           AS later_categories
+  FROM order_details d JOIN (
+    SELECT customer_id, MIN(order_date) AS first_order_date FROM order_details
+    WHERE order_date IS NOT NULL GROUP BY customer_id) f
+  ON d.customer_id = f.customer_id
+  WHERE d.order_date IS NOT NULL
+  GROUP BY d.customer_id, f.first_order_date)""",
+)
