@@ -43,7 +43,7 @@ RAW = {
         "filter_above", "primary_key_check", "text_trim", "text_lower", "text_title", "parse_dates",
         "order_year", "round_values", "net_amount", "column_profile")},
     **{getattr(jobs, n): getattr(sales_sql, f"{n.upper()}_SQL") for n in (
-        "redelivered_rows_report", "late_arrivals_report", "postal_code_audit")},
+        "redelivered_rows_report", "late_arrivals_report", "postal_code_audit", "conversion_losses")},
     jobs.table_round_trip: "SELECT * FROM product_catalog",
 }
 

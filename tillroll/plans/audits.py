@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, sum_cents
-from tillroll.functions.parse import iso_date, whole_number
+from tillroll.functions.parse import decimal_number, iso_date, whole_number
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.conform import ORDERS
 
@@ -211,3 +211,46 @@ def profit_reconciliation(orders: DataFrame, details: DataFrame, summary: DataFr
         *[F.col(p) for p in profits],
         (agree & (fanout >= 0)).alias("balanced"),
     )
+
+
+# Text columns of the raw tables that conforming converts, with their parsers.
+CONVERTED_COLUMNS = (
+    ("order_feed", "Quantity", "whole_number"),
+    ("order_feed", "Order_Date", "iso_date"),
+    ("order_feed", "Ship_Date", "iso_date"),
+    ("customer_sheet", "Postal_Code", "whole_number"),
+    ("product_catalog", "Price_per_product", "decimal_number"),
+)
+
+
+def conversion_losses(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per converted column: delivered values, and those the lenient parser turns into null.
+
+    One aggregation per table (all its converted columns at once); the
+    counts show how much a feed loses to malformed text before any row is
+    dropped.
+    """
+    parsers = {"whole_number": whole_number, "iso_date": iso_date, "decimal_number": decimal_number}
+    parts = []
+    for table, df in tables.items():
+        columns = [(c, parsers[p]) for t, c, p in CONVERTED_COLUMNS if t == table and c in df.columns]
+        if not columns:
+            continue
+        aggs = []
+        for i, (column, parse) in enumerate(columns):
+            present = F.col(column).isNotNull()
+            aggs += [F.count(F.when(present, 1)).alias(f"_n{i}"),
+                     F.count(F.when(present & parse(column).isNull(), 1)).alias(f"_l{i}")]
+        wide = df.agg(*aggs)
+        entries = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.col(f"_n{i}").alias("values"),
+                     F.col(f"_l{i}").alias("lost"))
+            for i, (column, _) in enumerate(columns)
+        ])
+        parts.append(wide.select(F.explode(entries).alias("e")).select(
+            F.lit(table).alias("table_name"), "e.column_name", F.col("e.values").cast("long").alias("values"),
+            F.col("e.lost").cast("long").alias("lost_values"),
+        ))
+    report = reduce(DataFrame.unionByName, parts)
+    share = F.when(F.col("values") > 0, F.col("lost_values") / F.col("values"))
+    return report.withColumn("lost_share", share)

@@ -385,6 +385,11 @@ def quarantine_orders(spark: SparkSession, data_dir: str, store: TableStore | No
     return _publish(spark, audits.quarantine_orders(mart.raw_orders), "silver_orders_quarantine", store)
 
 
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered values per converted column and how many the lenient parsers turn into null."""
+    return audits.conversion_losses({t: _raw(spark, data_dir, t) for t in RAW_TABLES})
+
+
 def redelivered_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines delivered more than once: copies, versions and files per Row_ID."""
     return audits.redelivered_rows_report(_raw(spark, data_dir, "order_feed"))

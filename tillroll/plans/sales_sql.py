@@ -318,3 +318,21 @@ FROM (
   WHERE d.order_date IS NOT NULL
   GROUP BY d.customer_id, f.first_order_date)""",
 )
+
+
+def _loss(table: str, column: str, parsed: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT({column}) AS values, "
+            f"COUNT(*) FILTER (WHERE {column} IS NOT NULL AND ({parsed}) IS NULL) AS lost_values, "
+            f"CASE WHEN COUNT({column}) > 0 THEN COUNT(*) FILTER (WHERE {column} IS NOT NULL AND "
+            f"({parsed}) IS NULL) / COUNT({column}) END AS lost_share FROM {table}")
+
+
+CONVERSION_LOSSES_SQL = "\nUNION ALL\n".join([
+    _loss("order_feed", "Quantity", whole_number("Quantity")),
+    _loss("order_feed", "Order_Date", iso_date("Order_Date")),
+    _loss("order_feed", "Ship_Date", iso_date("Ship_Date")),
+    _loss("customer_sheet", "Postal_Code", whole_number("Postal_Code")),
+    _loss("product_catalog", "Price_per_product",
+          "CASE WHEN regexp_full_match(trim(Price_per_product, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+          "THEN TRY_CAST(trim(Price_per_product, ' ') AS DOUBLE) END"),
+])
