@@ -35,3 +35,17 @@ def test_key_check_reads_only_key_columns(spark, sf001):
 def test_conformed_orders_shuffle_once_for_copies(spark, sf001):
     plan = _plan(Mart(spark, sf001).orders)
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_star_join_salts_hot_customers_when_dimensions_do_not_broadcast(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart = Mart(spark, sf001)
+        assert "CU-1000" in mart.hot("Customer_ID")
+        plan = mart.details._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert "SortMergeJoin" in plan and "_salt" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
