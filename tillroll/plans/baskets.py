@@ -28,12 +28,13 @@ def basket_pairs(details: DataFrame) -> DataFrame:
     the number of distinct order ids.
     """
     items = basket_items(details)
-    baskets = details.select("order_id").distinct().count()
+    # Distinct order ids, as a scalar subquery sharing the basket items' shuffle.
+    baskets = items.agg(F.count_distinct("order_id")).scalar()
     left = items.select("order_id", F.col("item").alias("item_a"))
     right = items.select("order_id", F.col("item").alias("item_b"))
     pairs = left.join(right, "order_id").where(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders")).withColumn(
-        "support", F.col("orders") / F.lit(float(max(baskets, 1)))
+        "support", F.col("orders") / baskets
     )
 
 

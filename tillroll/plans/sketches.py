@@ -36,12 +36,14 @@ def approx_profit_quantiles_by_category(details: DataFrame, accuracy: int = 10_0
 def heavy_hitter_products(orders: DataFrame, share: float = 0.005) -> DataFrame:
     """Products carrying at least ``share`` of all conformed lines, with their line counts.
 
-    Counts per product are exact (a partial aggregate per product); the
-    total is one scalar.  Exact counts meet any approximation bound.
+    Counts per product are exact (a partial aggregate per product), which
+    meets any approximation bound.  The total is a scalar subquery over the
+    same per-product counts, so Spark computes that aggregation once and the
+    whole report is one query.
     """
-    total = orders.count()
     per_product = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    return per_product.where(F.col("lines") >= F.lit(share * total))
+    total = per_product.agg(F.sum("lines")).scalar()
+    return per_product.where(F.col("lines") >= F.lit(share) * total)
 
 
 def sample_order_lines(orders: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
