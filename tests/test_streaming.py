@@ -150,3 +150,20 @@ def test_conform_stream_collapses_many_exact_copies(spark, tmp_path):
         assert [r.row_id for r in spark.read.parquet(silver).collect()] == [9]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_daily_sales_close_days_after_the_lateness_allowance(spark, tmp_path):
+    watch, out, ckpt = tmp_path / "in", str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    first = [order(i, f"orders/2023/01/{i:02d}/a.json", date=f"2023-01-{i:02d}", price=10.0) for i in range(1, 21)]
+    deliver(watch, first)
+    stream.append_to_folder(stream.daily_sales(order_file_stream(spark, str(watch))), out, ckpt)
+    # A line for 2 January arrives after the watermark (20 January - 7 days) has closed that day.
+    deliver(watch, [order(99, "orders/2023/01/21/b.json", date="2023-01-02", price=1000.0),
+                    order(100, "orders/2023/01/28/b.json", date="2023-01-28", price=10.0)])
+    stream.append_to_folder(stream.daily_sales(order_file_stream(spark, str(watch))), out, ckpt)
+    stream.append_to_folder(stream.daily_sales(order_file_stream(spark, str(watch))), out, ckpt)
+    emitted = spark.read.parquet(out).collect()
+    days = [r.order_date.day for r in emitted]
+    rows = {r.order_date.day: (r.lines, r.revenue) for r in emitted}
+    assert rows[2] == (1, 10.0)
+    assert len(days) == len(set(days)) and max(days) < 21
