@@ -17,6 +17,7 @@ from tillroll.operators.quality import (
 )
 from tillroll.operators.schema import SchemaCheckError, check_schema, schema_mismatch
 from tillroll.operators.audit import land_with_audit
+from tillroll.operators.joins import hot_keys, lookup_join
 from tillroll.operators.ranking import count_better, top_k_with_ties
 
 __all__ = [
@@ -40,6 +41,8 @@ __all__ = [
     "check_schema",
     "schema_mismatch",
     "land_with_audit",
+    "hot_keys",
+    "lookup_join",
     "count_better",
     "top_k_with_ties",
 ]
