@@ -238,3 +238,13 @@ def test_table_store_refuses_odd_names(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), "store_names")
     with pytest.raises(ValueError):
         store.qualified("x; DROP TABLE y")
+
+
+def test_hot_keys_of_several_columns_matches_one_at_a_time(spark):
+    from tillroll.operators.joins import hot_keys, hot_keys_of
+
+    rows = [("c1" if i % 2 else f"c{i}", "p1" if i % 5 == 0 else f"p{i}") for i in range(500)] + [(None, None)]
+    df = spark.createDataFrame(rows, "c string, p string")
+    together = hot_keys_of(df, ["c", "p"], share=0.1)
+    assert together == {"c": hot_keys(df, "c", share=0.1), "p": hot_keys(df, "p", share=0.1)}
+    assert set(together["c"]) == {"c1"} and set(together["p"]) == {"p1"}

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,3 +114,31 @@ def lookup_join(
         ),
     )
     return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
+
+
+def hot_keys_of(df: DataFrame, columns: Sequence[str], share: float | None = None) -> dict:
+    """:func:`hot_keys` for several key columns of one table, in one aggregation job.
+
+    Returns ``{column: {value: share}}``.  The columns are stacked as
+    (column, value) pairs, counted with one partial-aggregated group-by,
+    and compared with each column's own total.
+    """
+    share = hot_share(df) if share is None else share
+    stacked = None
+    for column in columns:
+        part = df.select(F.lit(column).alias("_column"), F.col(column).cast("string").alias("_value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.where(F.col("_value").isNotNull()).groupBy("_column", "_value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    totals = counts.groupBy("_column").agg(F.sum("_n").alias("_total"))
+    hot = (
+        counts.join(F.broadcast(totals), "_column")
+        .where(F.col("_n") >= F.lit(share) * F.col("_total"))
+        .limit(len(columns) * (int(1 / share) + 1))
+        .collect()
+    )
+    result: dict = {column: {} for column in columns}
+    for row in hot:
+        result[row["_column"]][row["_value"]] = row["_n"] / row["_total"]
+    return result

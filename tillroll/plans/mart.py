@@ -11,9 +11,8 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators.joins import hot_keys
+from tillroll.operators.joins import hot_keys_of
 
 from tillroll.plans import conform, gold, star
 from tillroll.sources.raw import read_raw
@@ -73,9 +72,17 @@ class Mart:
         """Conform all three entities with one combined key-check job."""
         self.conformed("orders", "customers", "products")
 
+    @functools.cached_property
+    def _hot(self) -> dict:
+        return hot_keys_of(self.raw_orders, ["Customer_ID", "Product_ID"])
+
     def hot(self, raw_column: str) -> dict:
-        """Keys carrying a large share of the raw order lines (one aggregate over one column)."""
-        return hot_keys(self.raw_orders.select(F.col(raw_column).alias("k")), "k")
+        """Keys carrying a large share of the raw order lines.
+
+        Hot customers and hot products come from one aggregation over the
+        two raw key columns, computed the first time either is needed.
+        """
+        return self._hot[raw_column]
 
     def _details(self, fanout: bool) -> DataFrame:
         self.conform_everything()
