@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import chain
@@ -39,7 +38,6 @@ class ByteTokenizer:
     """
 
     SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-    SPACES = re.compile(r"^ | $|\s | \s")
     MOST_KEPT = 500_000
 
     def __init__(self, vocabulary: str) -> None:
@@ -57,35 +55,40 @@ class ByteTokenizer:
         }
         self.coder = tiktoken.Encoding("bytes", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
         (self.line_break,) = self.coder.encode_ordinary("\n")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}  # None: white space at an end
 
     def whole(self, text: str) -> bytes:
         return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Code new words in one go; a line break between two is a token of its own."""
-        if len(self.known) > self.MOST_KEPT:
-            self.known.clear()
-        several = [w for w in words if "\n" not in w]
-        for word in words.difference(several):
+        apart = {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
+        self.known.update(dict.fromkeys(apart))
+        # Words around a lone line break are coded on either side of it.
+        breaks = {w: w.count("\n") for w in words.difference(apart)}
+        several = [w for w, n in breaks.items() if len(w.split()) == n + 1]
+        for word in words.difference(several, apart):
             self.known[word] = self.whole(" " + word)
         if several:
             ids = np.array(self.coder.encode_ordinary(" " + "\n ".join(several) + "\n"), "<u4")
             held, ends = ids.tobytes(), np.flatnonzero(ids == self.line_break) * 4
-            for word, a, b in zip(several, [0, *(ends + 4).tolist()], ends.tolist(), strict=False):
+            ends = ends[np.cumsum([breaks[w] + 1 for w in several]) - 1].tolist()
+            for word, a, b in zip(several, [0, *(end + 4 for end in ends)], ends, strict=False):
                 self.known[word] = held[a:b]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """32-bit little-endian ids of each text."""
-        words = [None if self.SPACES.search(text) else text.split(" ") for text in texts]
-        seen = set(chain.from_iterable(w[1:] for w in words if w))
-        if new := seen.difference(self.known):
-            self.learn(new if len(self.known) <= self.MOST_KEPT else seen)
-        for text, parts in zip(texts, words, strict=True):
-            if parts:
-                yield self.whole(parts[0]) + b"".join([self.known[w] for w in parts[1:]])
-            else:
+        if len(self.known) > self.MOST_KEPT:
+            self.known.clear()
+        words = [text.split(" ") for text in texts]
+        if new := set(chain.from_iterable(w[1:] for w in words)).difference(self.known):
+            self.learn(new)
+        for text, (first, *others) in zip(texts, words, strict=True):
+            coded = [self.known[w] for w in others]
+            if None in coded or first[-1:].isspace():
                 yield self.whole(text)
+            else:
+                yield self.whole(first) + b"".join(coded)
 
 
 @cache

@@ -32,6 +32,7 @@ def base_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words``; null texts count as empty.  A word is counted as
     repeated if a five-word window that holds it occurs at least twice.
     """
+    columns = docs.columns
     docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     docs = docs.withColumn("_words", F.array_remove(F.split("_text", r"[\x20\x09-\x0D]+"), ""))
     docs = docs.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
@@ -67,13 +68,16 @@ def base_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     docs = docs.withColumn("_lines", lines)
-    return docs.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
-    }).drop("_text", "_words", "_hashes", "_windows", "_sorted", "_starts", "_lines")
+    statistics = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+    )
+    # Generated columns are computed once per row: a later filter on them
+    # cannot be merged into the expressions above.
+    return docs.select(*columns, F.inline(F.array(statistics)))
 
 
 def marks_per_word(text: Column) -> Column:
