@@ -113,8 +113,3 @@ def without_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     clean = F.concat(F.substring(F.col("text"), F.lit(1), F.get("spans", F.lit(0))["start"].cast("int")), F.array_join(after, ""))
     text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-
-
-def listed(spans: Column) -> Column:
-    """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
