@@ -47,7 +47,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     folder = scratch_dir(spark, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
