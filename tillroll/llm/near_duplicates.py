@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -123,15 +123,15 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def deeper_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Branch each (node, rep, brief) row once more."""
+    """Branch each member of a node once more."""
     for batch in batches:
         if batch.num_rows:
             tokens = brief_matrix(batch.column("brief"))
             children = branch(batch.column("node").to_numpy().view(np.uint64)[:, None], tokens)
+            again = np.repeat(np.arange(batch.num_rows), BRANCHES)
+            kept = [batch.column(name).take(pa.array(again)) for name in ("rep", "brief", "n_shingles")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(children.view(np.int64).ravel()),
-                 pa.array(np.repeat(batch.column("rep").to_numpy(), BRANCHES))],
-                names=["node", "rep"],
+                [pa.array(children.view(np.int64).ravel()), *kept], names=["node", "rep", "brief", "n_shingles"]
             )
 
 
@@ -253,29 +253,31 @@ def by_group(df: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
 
 
 def small_nodes(reps: DataFrame) -> DataFrame:
-    """(node, rep) rows of every node of 2 to ``NODE_LIMIT`` documents.
+    """Members of every node of 2 to ``NODE_LIMIT`` documents, with their marks.
 
     Larger nodes branch further.  Those that stay large at ``MAX_DEPTH`` hold
     near-identical sets: they are dealt into parts that all share the node's
     smallest document, so that the parts stay linked.
     """
-    level, found = reps.select(F.explode("nodes").alias("node"), "rep"), None
+    level, found = reps.select(F.explode("nodes").alias("node"), "rep", "brief", "n_shingles"), None
+    columns, in_node = level.columns, Window.partitionBy("node")
     for depth in range(DEPTH, MAX_DEPTH + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("least")).where("n > 1")
-        nodes = stored(level.join(sizes, "node"), "nodes")
-        small = nodes.where(F.col("n") <= NODE_LIMIT).select("node", "rep")
+        # One member above the limit tells that a node is large; no task gets more.
+        first = level.withColumn("k", F.row_number().over(in_node.orderBy("rep"))).where(F.col("k") <= NODE_LIMIT + 1)
+        sized = stored(first.withColumn("n", F.count("*").over(in_node)).where("n > 1"), "nodes")
+        small = sized.where(F.col("n") <= NODE_LIMIT).select(*columns)
         found = small if found is None else found.unionByName(small)
-        large = nodes.where(F.col("n") > NODE_LIMIT)
+        large = sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node")
         if large.isEmpty():
             return found
-        if depth < MAX_DEPTH:
-            level = large.join(reps.select("rep", "brief"), "rep").select("node", "rep", "brief").mapInArrow(
-                deeper_batches, "node long, rep long"
-            )
+        members = stored(level.join(large, "node"), "large-nodes")
+        level = members.mapInArrow(deeper_batches, "node long, rep long, brief binary, n_shingles long")
+    sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("least"))
     parts = F.ceil(F.col("n") / F.lit(NODE_LIMIT // 2))
-    cut = large.select(F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), parts)).alias("node"), "rep", "least")
-    heads = cut.select("node", F.col("least").alias("rep"))
-    return found.unionByName(cut.select("node", "rep").unionByName(heads).distinct())
+    part = F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), parts))
+    cut = members.join(sizes, "node").withColumn("node", part)
+    heads = cut.select("node", F.col("least").alias("rep")).distinct().join(reps.select("rep", "brief", "n_shingles"), "rep")
+    return found.unionByName(cut.select(*columns)).unionByName(heads.select(*columns))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -300,9 +302,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     sets = stored(sets, "sets")
 
-    marked = small_nodes(sets).join(sets.select("rep", "brief", "n_shingles"), "rep")
     groups = stored(
-        by_group(marked, "node", partial(similar_groups, least=percent / 100), "group long, members array<long>")
+        by_group(small_nodes(sets), "node", partial(similar_groups, least=percent / 100), "group long, members array<long>")
         .dropDuplicates(["group"]).select("group", F.explode("members").alias("rep")),
         "groups",
     )
