@@ -17,7 +17,7 @@ def orders(spark, rows):
     return spark.createDataFrame(rows, ORDER_SCHEMA)
 
 
-def line(row_id, price="100", qty="2", discount="0.1", profit="20.1234", order_id="O1",
+def line(row_id, price="37.5", qty="4", discount="0.2", profit="8.4567", order_id="O1",
          customer="C1", product="P1", date="2023-01-05"):
     return (row_id, order_id, date, "2023-01-08", "First Class", customer, product, qty, price,
             discount, profit)
@@ -36,12 +36,12 @@ def products(spark, rows=(("P1", "Tech", "Phones", "Phone", "NY", "1000"),)):
 
 
 def test_orders_keep_priced_lines_and_derive_year_and_amount(spark):
-    raw = orders(spark, [line("1"), line("2", price="-50", qty="1", discount="0"),
-                         line("3", price="60", qty="0", discount="0")])
+    raw = orders(spark, [line("1"), line("2", price="-0.01", qty="7", discount="0.3"),
+                         line("3", price="812.5", qty="0", discount="0.3")])
     out = conform.conform_orders(raw).collect()
     assert len(out) == 1
-    assert out[0].year == 2023 and out[0].total_amount == pytest.approx(180.0)
-    assert out[0].order_date == dt.date(2023, 1, 5) and out[0].quantity == 2
+    assert out[0].year == 2023 and out[0].total_amount == pytest.approx(120.0)
+    assert out[0].order_date == dt.date(2023, 1, 5) and out[0].quantity == 4
 
 
 def test_repeated_row_id_aborts_even_when_a_bound_would_drop_it(spark):
@@ -128,12 +128,12 @@ def test_profit_is_rounded_per_line_then_summed(spark):
 
 
 def test_summary_alone_sums_before_rounding(spark):
-    rows = [(2023, "C1", "Ann", "Tech", "Phones", 20.1234), (2023, "C1", "Ann", "Tech", "Phones", 30.567),
-            (2023, "C2", "Bo", "Tech", "Phones", 5.789), (2024, "C1", "Ann", "Tech", "Phones", 25.432),
+    rows = [(2023, "C1", "Ann", "Tech", "Phones", 3.3333), (2023, "C1", "Ann", "Tech", "Phones", 6.6683),
+            (2023, "C2", "Bo", "Tech", "Phones", -2.346), (2024, "C1", "Ann", "Tech", "Phones", 71.0081),
             (2023, "C3", "Cy", "Tech", "Phones", 0.004), (2023, "C3", "Cy", "Tech", "Phones", 0.004)]
     details = spark.createDataFrame(rows, "year int, customer_id string, customer_name string, category string, sub_category string, profit double")
     got = {(r.year, r.customer_id): r.total_profit for r in gold.profit_summary(details).collect()}
-    assert got == {(2023, "C1"): 50.69, (2023, "C2"): 5.79, (2024, "C1"): 25.43, (2023, "C3"): 0.01}
+    assert got == {(2023, "C1"): 10.0, (2023, "C2"): -2.35, (2024, "C1"): 71.01, (2023, "C3"): 0.01}
 
 
 def test_report_order(spark):
@@ -157,3 +157,12 @@ def test_odd_tables_fail_the_key_gates(spark, data_root):
         mart.customers
     with pytest.raises(KeyCheckError):
         mart.products
+
+
+@pytest.mark.parametrize("change", [{"date": "6/1/2024"}, {"qty": "n/a"}])
+def test_lines_that_differ_only_in_unparsable_text_are_no_copies(spark, change):
+    first = {"date": "5/17/2024", "qty": "none"}
+    copies = orders(spark, [line("8", **first), line("8", **first)])
+    assert conform.conform_orders(copies).count() == 0  # no quantity, so no line stays
+    with pytest.raises(KeyCheckError):
+        conform.conform_orders(orders(spark, [line("8", **first), line("8", **{**first, **change})]))

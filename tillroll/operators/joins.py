@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 # A key is also hot when it would fill this many average shuffle partitions.
 HOT_PARTITIONS = 4
-# Upper bound on the salt values of one key.
-MAX_SALTS = 4096
 
 _SIZE = re.compile(r"^\s*(-?\d+)\s*([kmgt]?)b?\s*$", re.IGNORECASE)
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
@@ -76,7 +74,7 @@ def hot_keys(keys: DataFrame, key: str, share: float | None = None) -> dict:
 
 def salts_for(shares: Mapping, partitions: int) -> dict:
     """Salt values per hot key: enough for its share of ``partitions`` tasks."""
-    return {k: max(2, min(MAX_SALTS, math.ceil(s * partitions))) for k, s in shares.items()}
+    return {k: max(2, math.ceil(s * partitions)) for k, s in shares.items()}
 
 
 def lookup_join(
@@ -84,6 +82,7 @@ def lookup_join(
     dim: DataFrame,
     key: str,
     hot: Mapping | Callable[[], Mapping] | None = None,
+    spread: Sequence[str] = (),
 ) -> DataFrame:
     """``fact`` left outer joined with ``dim`` on ``key``, shaped for skew and size.
 
@@ -91,6 +90,11 @@ def lookup_join(
     returning that map (see :func:`hot_keys`), called only when the
     dimension is too large to broadcast whole.  Without hot keys this is a
     plain shuffle join and Spark's adaptive execution handles the rest.
+
+    ``spread`` names the columns whose hash deals a hot key's rows: stable
+    ones that tell rows apart, such as an order number.  Never a sum of
+    doubles, whose last bits may differ when a task runs again.  By default
+    all columns are hashed.
     """
     threshold = broadcast_threshold(dim)
     if 0 <= estimated_bytes(dim) <= threshold:
@@ -102,9 +106,11 @@ def lookup_join(
     salts = salts_for(shares, partitions)
     salt_map = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
     count = F.element_at(salt_map, F.col(key))
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread or fact.columns])
     salted_fact = fact.withColumn(
-        "_salt", F.when(count.isNotNull(), F.pmod(row_hash, count)).otherwise(F.lit(0)).cast("long")
+        # Null keys match nothing, so they may go anywhere.
+        "_salt", F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(partitions)))
+        .when(count.isNotNull(), F.pmod(row_hash, count)).otherwise(F.lit(0)).cast("long")
     )
     salted_dim = dim.withColumn(
         "_salt",

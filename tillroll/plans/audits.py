@@ -145,9 +145,9 @@ def join_coverage(orders: DataFrame, customers: DataFrame, products: DataFrame,
     """
     known_customers = customers.select("customer_id").distinct().withColumn("_c", F.lit(1))
     listings = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_listings"))
-    lines = orders.select("customer_id", "product_id")
-    tagged = lookup_join(lines, known_customers, "customer_id", hot_customers)
-    tagged = lookup_join(tagged, listings, "product_id", hot_products)
+    lines = orders.select("row_id", "customer_id", "product_id")
+    tagged = lookup_join(lines, known_customers, "customer_id", hot_customers, spread=["row_id"])
+    tagged = lookup_join(tagged, listings, "product_id", hot_products, spread=["row_id"])
     row = one_row({
         "conformed_lines": tagged.agg(F.count(F.lit(1))),
         "lines_without_customer": tagged.agg(F.count(F.when(F.col("_c").isNull(), 1))),

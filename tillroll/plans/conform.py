@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parse import iso_date
 from tillroll.operators.columns import cast_columns, normalize_columns
-from tillroll.operators.quality import enforce, key_failures, require_values, row_identity_failures
+from tillroll.operators.quality import enforce, key_failures, require_values, row_fingerprints, row_identity_failures
 
 AUDIT_COLUMNS = ("ingestion_time", "source_system")
 
@@ -95,9 +95,17 @@ PRODUCTS = EntitySpec(
 )
 
 
+# Fingerprint of a row's delivered values, dropped once copies are collapsed.
+DELIVERED = "_delivered"
+
+
 def typed_rows(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """Steps 1 to 3: names, lenient types and dates, required ids."""
     df = normalize_columns(raw)
+    if spec.collapse_copies:
+        # Copies are told by what was delivered: two lines may differ only in text that converts to null.
+        prints = row_fingerprints(df, exclude=AUDIT_COLUMNS)
+        df = df.withColumn(DELIVERED, F.concat_ws("-", *prints))
     df = cast_columns(df, {c: t for c, t in spec.types.items() if c in df.columns})
     dates = [c for c in spec.dates if c in df.columns]
     if dates:
@@ -121,7 +129,7 @@ def finish_rows(df: DataFrame, spec: EntitySpec) -> DataFrame:
         df = df.withColumns({c: make() for c, make in spec.derived.items()})
     known = [c for c in spec.columns if c in df.columns]
     derived = list(spec.derived)
-    rest = [c for c in df.columns if c not in known and c not in derived]
+    rest = [c for c in df.columns if c not in known and c not in derived and c != DELIVERED]
     return df.select(*known, *derived, *rest)
 
 

@@ -26,9 +26,7 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None) -> DataFrame:
-    target = _store(spark, store)
-    target.write(df, name)
-    return target.read(name)
+    return _store(spark, store).write(df, name)
 
 
 # --- silver -----------------------------------------------------------------

@@ -209,7 +209,7 @@ def average_order_value_by_segment(orders: DataFrame, customers: DataFrame,
     )
     dims = customers.select("customer_id", "segment")
     return (
-        lookup_join(per_order, dims, "customer_id", hot_customers)
+        lookup_join(per_order, dims, "customer_id", hot_customers, spread=["order_id"])
         .groupBy("segment")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -281,7 +281,7 @@ def price_list_variance(orders: DataFrame, products: DataFrame, hot_products=Non
         .agg(F.min("price_per_product").alias("min_list_price"),
              F.max("price_per_product").alias("max_list_price"))
     )
-    priced = lookup_join(orders.select("product_id", "price"), lists, "product_id", hot_products)
+    priced = lookup_join(orders.select("row_id", "product_id", "price"), lists, "product_id", hot_products, spread=["row_id"])
     lines = priced.where(F.col("max_list_price").isNotNull())
     return lines.groupBy("product_id", "min_list_price", "max_list_price").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money
 from tillroll.operators.columns import fill_defaults
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import hot_keys, lookup_join
 
 # Columns of the order details table, in order.
 DETAIL_COLUMNS = (
@@ -83,10 +83,8 @@ def join_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
     matches nothing (or is null) gets nulls, and a line matching k rows is
     repeated k times.
     """
-    dims = customers.select(
-        F.col("Customer_ID").alias("_customer_key"), "Customer_Name", "Country"
-    )
-    joined = lines.join(dims, lines["Customer_ID"] == dims["_customer_key"], "left")
+    dims = customers.select("Customer_ID", "Customer_Name", "Country")
+    joined = lookup_join(lines, dims, "Customer_ID", lambda: hot_keys(lines, "Customer_ID"))
     return joined.select(*lines.columns, "Customer_Name", "Country")
 
 
@@ -96,8 +94,6 @@ def join_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     A left outer join on Product_ID with no defaults filled: a product listed
     in k states repeats the line k times; an unmatched line gets nulls.
     """
-    dims = products.select(
-        F.col("Product_ID").alias("_product_key"), "Category", "Sub_Category"
-    )
-    joined = lines.join(dims, lines["Product_ID"] == dims["_product_key"], "left")
+    dims = products.select("Product_ID", "Category", "Sub_Category")
+    joined = lookup_join(lines, dims, "Product_ID", lambda: hot_keys(lines, "Product_ID"))
     return joined.select(*lines.columns, "Category", "Sub_Category")

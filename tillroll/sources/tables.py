@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,21 +48,40 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Create or fully replace table ``name`` with the rows of ``df``."""
-        writer = df.write.format(self.fmt).mode("overwrite").option("path", self.path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Create or fully replace table ``name``; returns exactly the rows written.
+
+        Every write makes a new version folder and points the name at it only
+        when it is complete, so readers and writers of the same table do not
+        disturb each other.  Earlier versions stay until they are cleaned up.
+        """
+        folder = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).partitionBy(*partition_by).save(folder)
+        self._point(name, folder)
+        return self.spark.read.format(self.fmt).load(folder)
+
+    def _point(self, name: str, folder: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.fmt} LOCATION '{folder}'")
+        if self.spark.sql(f"DESCRIBE {self.qualified(name)}").where("col_name = '# Partition Information'").count():
+            self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
+
+    def latest(self, name: str) -> str:
+        """Folder of the newest complete version of a table."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        versions = [v.getPath() for v in files.listStatus(path) if v.isDirectory()] if files.exists(path) else []
+        done = [v.toString() for v in versions if files.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+        if not done:
+            raise FileNotFoundError(f"table {name} has no complete version under {self.path(name)}")
+        return max(done)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
-        """Scan table ``name``, registering it from its folder when the catalog lacks it."""
+        """Scan table ``name``, registering its newest version when the catalog lacks it."""
         if not self.exists(name):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.fmt} "
-                f"LOCATION '{self.path(name)}'"
-            )
+            self._point(name, self.latest(name))
         return self.spark.table(self.qualified(name))
