@@ -71,6 +71,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or f"{warehouse_dir(spark)}/_checkpoints"
+    local_folder = target.startswith(("file:", "/"))
+    if not configured and local_folder and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir().rstrip("/")
 
