@@ -27,6 +27,7 @@ from tillroll.operators import (
     schema_mismatch,
     top_k_with_ties,
 )
+from tillroll.operators.components import connected_components
 
 
 def test_rename_by_map_chains_and_ignores_absent(spark):
@@ -248,3 +249,9 @@ def test_hot_keys_of_several_columns_matches_one_at_a_time(spark):
     together = hot_keys_of(df, ["c", "p"], share=0.1)
     assert together == {"c": hot_keys(df, "c", share=0.1), "p": hot_keys(df, "p", share=0.1)}
     assert set(together["c"]) == {"c1"} and set(together["p"]) == {"p1"}
+
+
+def test_components_of_a_chain(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(60, 61), (61, 61), (None, 3)], "a long, b long")
+    got = {r.id: r.component for r in connected_components(links).collect()}
+    assert got == {k: 0 for k in range(41)} | {60: 60, 61: 60}

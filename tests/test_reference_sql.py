@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck_connection, mismatches
-from tillroll.plans import conform_sql, gold_sql, jobs, rules_sql, sales_sql
+from tillroll.plans import conform_sql, gold_sql, jobs, reviews_sql, rules_sql, sales_sql
 
 # Jobs over the conformed layers, compared on sf0.01.
 CONFORMED = {
@@ -34,6 +34,9 @@ CONFORMED = {
         "profit_reconciliation", "basket_pairs", "profit_margin_by_category_year",
         "returning_customers_by_year", "region_year_profit_margin",
         "customer_first_purchase_category")},
+    **{getattr(jobs, n): getattr(reviews_sql, f"{n.upper()}_SQL") for n in (
+        "promised_ship_days_breaches", "order_size_distribution", "product_abc_classes",
+        "unmatched_id_suggestions", "monthly_close_profit", "duplicate_customers")},
 }
 
 # Jobs over the raw tables only; also compared on the odd tables (nulls, repeats).

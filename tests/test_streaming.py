@@ -41,12 +41,13 @@ def test_landing_resumes_without_loss_or_repeats(spark, tmp_path):
 
 
 def test_first_delivery_wins_across_batches(spark, tmp_path):
-    watch, out, ckpt = tmp_path / "in", str(tmp_path / "first"), str(tmp_path / "ckpt")
+    watch, ckpt = tmp_path / "in", str(tmp_path / "ckpt")
+    first = stream.KeyedTable(spark, str(tmp_path / "first"), keep="first")
     deliver(watch, [order(1, "orders/2023/01/06/b.json", price=2.0), order(1, "orders/2023/01/05/a.json", price=1.0)])
-    stream.append_to_folder(stream.first_delivery_per_row_id(order_file_stream(spark, str(watch))), out, ckpt)
+    first.apply_stream(order_file_stream(spark, str(watch)), ckpt)
     deliver(watch, [order(1, "orders/2023/02/01/c.json", price=3.0), order(2, "orders/2023/02/01/c.json")])
-    stream.append_to_folder(stream.first_delivery_per_row_id(order_file_stream(spark, str(watch))), out, ckpt)
-    rows = {r.Row_ID: r for r in spark.read.parquet(out).collect()}
+    first.apply_stream(order_file_stream(spark, str(watch)), ckpt)
+    rows = {r.Row_ID: r for r in first.current().collect()}
     assert set(rows) == {1, 2} and rows[1].Price == 1.0 and rows[1].source_file.endswith("a.json")
 
 
@@ -73,7 +74,7 @@ def test_conform_stream_matches_batch_and_stops_on_conflict(spark, tmp_path):
 
 def test_upsert_keeps_latest_and_reapplying_changes_nothing(spark, tmp_path):
     watch = tmp_path / "in"
-    target = stream.UpsertTarget(spark, str(tmp_path / "target"))
+    target = stream.KeyedTable(spark, str(tmp_path / "target"))
     deliver(watch, [order(1, "orders/2023/01/05/a.json", price=1.0), order(2, "orders/2023/01/05/a.json")])
     target.apply_stream(order_file_stream(spark, str(watch)), str(tmp_path / "ckpt"))
     deliver(watch, [order(1, "orders/2023/01/07/b.json", price=2.0)])
@@ -87,6 +88,20 @@ def test_upsert_keeps_latest_and_reapplying_changes_nothing(spark, tmp_path):
     assert {r.Row_ID: r.Price for r in target.current().collect()} == {1: 2.0, 2: 10.0}
 
 
+def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    table = stream.KeyedTable(spark, str(tmp_path / "table"), range_keys=10)
+    batch = lambda *rows: spark.createDataFrame(rows, "Row_ID long, Price double, source_file string")
+    table.merge(batch((1, 1.0, "a"), (2, 1.0, "a"), (15, 1.0, "a"), (None, 1.0, "a")), 0)
+    table.merge(batch((15, 2.0, "b"), (27, 2.0, "b")), 1)
+    # The same batch once more, as after a restart, and an older delivery.
+    table.merge(batch((15, 9.0, "b")), 1)
+    table.merge(batch((27, 9.0, "a")), 2)
+    written = {(r.batch_id, r.range) for r in table.log().where("range is not null").collect()}
+    assert written == {(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)}
+    assert {r.Row_ID: r.Price for r in table.current().collect()} == {1: 1.0, 2: 1.0, None: 1.0, 15: 2.0, 27: 2.0}
+    assert {r.delivery for r in table.log().where("delivery is not null").collect()} == {"a", "b"}
+
+
 def test_running_profit_by_year_equals_batch(spark, tmp_path):
     watch = tmp_path / "in"
     rows = [order(1, "orders/2023/01/05/a.json", profit=1.005), order(2, "orders/2024/01/05/a.json", profit=2.0,
@@ -123,10 +138,9 @@ def test_heavily_repeated_row_is_folded_in_chunks(spark, tmp_path):
     deliver(watch, copies + [order(8, "orders/2023/01/05/a.json")])
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     try:
-        first = str(tmp_path / "first")
-        stream.append_to_folder(stream.first_delivery_per_row_id(order_file_stream(spark, str(watch))), first,
-                                str(tmp_path / "c0"))
-        rows = {r.Row_ID: r.source_file for r in spark.read.parquet(first).collect()}
+        first = stream.KeyedTable(spark, str(tmp_path / "first"), keep="first")
+        first.apply_stream(order_file_stream(spark, str(watch)), str(tmp_path / "c0"))
+        rows = {r.Row_ID: r.source_file for r in first.current().collect()}
         assert rows == {7: "orders/2023/01/04/z.json", 8: "orders/2023/01/05/a.json"}
         bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
         stream.append_to_folder(stream.landed_orders(order_file_stream(spark, str(watch))), bronze, str(tmp_path / "c1"))

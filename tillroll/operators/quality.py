@@ -171,42 +171,39 @@ BLANK_PATTERN = r"^[ \t\r\n]*$"
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per-column quality profile: rows, nulls, distinct non-null values, blanks.
 
-    One aggregation job per table.  ``distinct_count`` compares values
-    exactly (text case and spaces matter; doubles by value, NaN one value).
-    ``blank_count`` counts empty or whitespace-only text and is null for
-    other types.
+    Every value becomes a narrow (column, value) pair and pairs are counted
+    before the shuffle, so a frequent value costs one record per task.
+    ``distinct_count`` compares values exactly (text case and spaces matter;
+    doubles by value, NaN one value).  ``blank_count`` counts empty or
+    whitespace-only text and is null for other types.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(c.rlike(BLANK_PATTERN), 1)).alias(f"_b{i}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(fields):
-        blank = (
-            F.col(f"_b{i}").cast("long")
-            if isinstance(f.dataType, T.StringType)
-            else F.lit(None).cast("long")
-        )
-        entries.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col("_rows") - F.col(f"_nn{i}")).cast("long").alias("null_count"),
-                F.col(f"_d{i}").cast("long").alias("distinct_count"),
-                blank.alias("blank_count"),
-            )
-        )
-    return wide.select(
-        F.col("_rows").cast("long").alias("row_count"), F.explode(F.array(*entries)).alias("e")
-    ).select(
+
+    def pair(i: int, f: T.StructField):
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        return F.struct(F.lit(i).alias("_column"), value.cast("string").alias("_value"))
+
+    pairs = df.select(F.inline(F.array(*[pair(i, f) for i, f in enumerate(fields)])))
+    counted = pairs.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n")).groupBy("_column").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("_nulls"),
+        F.count("_value").alias("_distinct"),
+        F.sum(F.when(F.col("_value").rlike(BLANK_PATTERN), F.col("_n"))).alias("_blanks"),
+    )
+    columns = F.array(*[
+        F.struct(F.lit(i).alias("_column"), F.lit(f.name).alias("column_name"),
+                 F.lit(isinstance(f.dataType, T.StringType)).alias("_text"))
+        for i, f in enumerate(fields)
+    ])
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    # One row per column on both sides.
+    return df.sparkSession.range(1).select(F.inline(columns)).join(F.broadcast(counted), "_column", "left").select(
         F.lit(table_name).alias("table_name"),
-        "e.column_name",
-        "row_count",
-        "e.null_count",
-        "e.distinct_count",
-        "e.blank_count",
+        "column_name",
+        count("_rows").alias("row_count"),
+        count("_nulls").alias("null_count"),
+        count("_distinct").alias("distinct_count"),
+        F.when(F.col("_text"), count("_blanks")).alias("blank_count"),
     )

@@ -10,10 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A range of values that one task ranks holds about this many of them.
+RANGE_VALUES = 250_000
+
+
+def range_cuts(n: int) -> list[float]:
+    """Quantiles that cut ``n`` values into ranges of about :data:`RANGE_VALUES`."""
+    ranges = max(1, -(-n // RANGE_VALUES))
+    return [i / ranges for i in range(1, ranges)]
+
+
 def top_k_with_ties(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -42,29 +52,33 @@ def count_better(
     *,
     larger_is_better: bool,
     out_col: str = "better",
-    ranges: int = 200,
+    ranges: int | None = None,
     cuts: list[float] | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Attach, to every row, how many rows have a strictly better value.
 
     Rows with a null value get null.  Works on distinct values with their
     counts, so a value repeated on a third of the rows is one record.  The
-    distinct values are cut into ``ranges`` ranges by approximate quantiles;
+    distinct values are cut into ``ranges`` ranges (by default as many as their
+    number calls for) by approximate quantiles;
     within a range a window counts the better values, and the totals of the
     better ranges (a table of ``ranges`` rows) are added.  The result is
     exact; the quantiles only balance the work.  ``df`` is read twice and
     joined back on the value, so it must be deterministic: checkpoint an input
     whose values are floating-point sums.  ``cuts`` gives the range
     boundaries directly (for example from one ``approxQuantile`` call over
-    several columns), saving the quantile job.
+    several columns), saving the quantile job.  With ``weight``, a whole-number
+    column, the weights of the better rows are summed instead of counting them.
     """
     distinct = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(value_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("_n"))
     )
     if cuts is None:
-        cuts = distinct.approxQuantile(value_col, [i / ranges for i in range(1, ranges)], 0.001)
+        wanted = range_cuts(distinct.count()) if ranges is None else [i / ranges for i in range(1, ranges)]
+        cuts = distinct.approxQuantile(value_col, wanted, 0.2 / (len(wanted) + 1)) if wanted else []
     cuts = sorted(set(cuts))
     # Range index: the number of cut points at or below the value.
     cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")

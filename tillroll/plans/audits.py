@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import cents, sum_cents
 from tillroll.functions.parse import decimal_number, iso_date, whole_number
 from tillroll.operators.joins import lookup_join
+from tillroll.plans import gold
 from tillroll.plans.conform import ORDERS
+from tillroll.session import stored
 
 # Quarantine reasons, in the order conforming applies its rules.
 QUARANTINE_REASONS = ("missing_id", "repeated", "bad_price", "bad_quantity")
@@ -181,25 +183,34 @@ def product_fanout_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def profit_reconciliation(orders: DataFrame, details: DataFrame, summary: DataFrame,
-                          reports: dict[str, DataFrame]) -> DataFrame:
+def profit_reconciliation(orders: DataFrame, details: DataFrame) -> DataFrame:
     """One row checking that every report adds up to the details' profit.
 
-    ``reports`` maps the report names year, year_category, customer and
-    customer_year to their DataFrames (profit in their last column).  All
-    totals are exact sums of cents, computed in one query.
+    The star join runs once: the profit summary is stored with the number of
+    detail rows of every group and their own sum, and all totals and reports
+    read it from there.  Totals are exact sums of cents.
     """
-    measures = {
-        "conformed_lines": orders.agg(F.count(F.lit(1))),
-        "detail_rows": details.agg(F.count(F.lit(1))),
-        "details_profit": details.agg(sum_cents("profit")),
-        "summary_profit": summary.agg(sum_cents("total_profit")),
+    groups = stored(
+        details.groupBy(*gold.SUMMARY_KEYS).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum(cents("profit")).alias("_cents"), sum_cents("profit").alias("total_profit")
+        ),
+        "profit-summary",
+    )
+    summary = groups.drop("_rows", "_cents")
+    reports = {
+        "summary": summary,
+        "year": gold.profit_by_year(summary, ordered=False),
+        "year_category": gold.profit_by_year_category(summary, ordered=False),
+        "customer": gold.profit_by_customer(summary, ordered=False),
+        "customer_year": gold.profit_by_customer_year(summary, ordered=False),
     }
-    for name, df in reports.items():
-        measures[f"{name}_profit"] = df.agg(sum_cents(df.columns[-1]))
-    row = one_row(measures)
-    profits = ["details_profit", "summary_profit", "year_profit", "year_category_profit",
-               "customer_profit", "customer_year_profit"]
+    row = one_row({
+        "conformed_lines": orders.agg(F.count(F.lit(1))),
+        "detail_rows": groups.agg(F.coalesce(F.sum("_rows"), F.lit(0))),
+        "details_profit": groups.agg(F.sum("_cents") / F.lit(100.0)),
+        **{f"{name}_profit": df.agg(sum_cents(df.columns[-1])) for name, df in reports.items()},
+    })
+    profits = ["details_profit", *[f"{name}_profit" for name in reports]]
     fanout = F.col("detail_rows") - F.col("conformed_lines")
     agree = F.lit(True)
     for p in profits[1:]:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 # Minimum share of baskets a set must appear in to be reported.
 DEFAULT_MIN_SUPPORT = 0.002
 
@@ -49,16 +51,16 @@ def frequent_itemsets(details: DataFrame, min_support: float = DEFAULT_MIN_SUPPO
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (
-        basket_items(details).where(F.col("item").isNotNull())
-        .groupBy("order_id").agg(F.collect_set("item").alias("items"))
-    )
-    n = details.select("order_id").distinct().count()
+    # Mining passes over the baskets several times, so they are stored once.
+    baskets = stored(details.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")), "baskets")
+    n = baskets.count()
     if n == 0:
         return details.sparkSession.createDataFrame(
             [], "items array<string>, size int, orders long, support double"
         )
-    model = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0).fit(
+        baskets.where(F.size("items") > 0)
+    )
     found = model.freqItemsets
     return found.where(F.col("freq") >= F.lit(min_support * n) - F.lit(1e-9)).select(
         F.array_sort("items").alias("items"),

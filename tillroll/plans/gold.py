@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money, sum_cents, sum_rounded
+from tillroll.operators.columns import fill_defaults
 from tillroll.operators.ranking import top_k_with_ties
+from tillroll.plans.star import UNKNOWN
 
 SUMMARY_KEYS = ("year", "customer_id", "customer_name", "category", "sub_category")
 
@@ -42,6 +44,24 @@ def profit_summary(details: DataFrame, *, ordered: bool = False,
     return summary
 
 
+def product_group_profit(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Detail lines and profit per (year, category, sub_category), without customers.
+
+    Lines are summed per year and product before the listings join them, so
+    the join carries one row per product and year whatever a product's share
+    of the lines; each of its listings then counts the sums once, as the
+    order details do.
+    """
+    sums = orders.groupBy("year", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), sum_cents("profit").alias("total_profit")
+    )
+    listed = sums.join(products.select("product_id", "category", "sub_category"), "product_id", "left")
+    listed = fill_defaults(listed, {"category": UNKNOWN, "sub_category": UNKNOWN})
+    return listed.groupBy("year", "category", "sub_category").agg(
+        F.sum("lines").alias("lines"), sum_cents("total_profit").alias("total_profit")
+    )
+
+
 def profit_by_year(summary: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Profit per order year, a null year its own row; sorted by year, nulls first."""
     report = summary.groupBy("year").agg(sum_cents("total_profit").alias("total_profit"))
@@ -74,16 +94,18 @@ def profit_by_customer_year(summary: DataFrame, *, ordered: bool = True) -> Data
     return report.orderBy("customer_id", "year") if ordered else report
 
 
-def profit_rollup_year_category(details: DataFrame) -> DataFrame:
+def profit_rollup_year_category(groups: DataFrame) -> DataFrame:
     """Profit by (year, category) with year subtotals and a grand total.
 
+    ``groups`` holds lines and profit per product group (:func:`product_group_profit`).
+
     ``level`` tells the kinds apart ('year_category', 'year', 'total'), so a
     null year in the data is distinguished from a subtotal row.
     """
-    rolled = details.rollup("year", "category").agg(
+    rolled = groups.rollup("year", "category").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("lines"),
-        sum_cents("profit").alias("total_profit"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        sum_cents("total_profit").alias("total_profit"),
     )
     level = (
         F.when(F.col("_gid") == 0, "year_category")
@@ -105,7 +127,7 @@ PIVOT_CATEGORIES = (
 )
 
 
-def profit_pivot_year_category(details: DataFrame) -> DataFrame:
+def profit_pivot_year_category(groups: DataFrame) -> DataFrame:
     """One row per year, one profit column per known category, plus other and total.
 
     Conditional sums in one aggregate: no pivot value discovery pass and no
@@ -113,13 +135,13 @@ def profit_pivot_year_category(details: DataFrame) -> DataFrame:
     """
     known = [value for _, value in PIVOT_CATEGORIES]
     cells = [
-        sum_cents(F.when(F.col("category") == value, F.col("profit"))).alias(column)
+        sum_cents(F.when(F.col("category") == value, F.col("total_profit"))).alias(column)
         for column, value in PIVOT_CATEGORIES
     ]
     other = sum_cents(
-        F.when(F.col("category").isNull() | ~F.col("category").isin(known), F.col("profit"))
+        F.when(F.col("category").isNull() | ~F.col("category").isin(known), F.col("total_profit"))
     ).alias("other")
-    return details.groupBy("year").agg(*cells, other, sum_cents("profit").alias("total"))
+    return groups.groupBy("year").agg(*cells, other, sum_cents("total_profit").alias("total"))
 
 
 def top_customers_per_year(summary: DataFrame, k: int = 10) -> DataFrame:

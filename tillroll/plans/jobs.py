@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, columns, quality
-from tillroll.plans import audits, baskets, gold, models, refresh, rules, sales, sketches, star
+from tillroll.plans import audits, baskets, gold, models, refresh, reviews, rules, sales, sketches, star
 from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -73,6 +73,11 @@ def _summary(spark: SparkSession, data_dir: str, store: TableStore | None) -> Da
     return Mart(spark, data_dir).summary
 
 
+def _product_groups(spark: SparkSession, data_dir: str, store: TableStore | None) -> DataFrame:
+    """What reports without customers need: the published summary, or sums per product group."""
+    return _summary(spark, data_dir, store) if store is not None else Mart(spark, data_dir).product_groups
+
+
 def profit_by_year(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Report: profit per order year.
 
@@ -81,12 +86,12 @@ def profit_by_year(spark: SparkSession, data_dir: str, store: TableStore | None
     the raw tables in ``data_dir``.  The same holds for the other three
     summary reports.
     """
-    return gold.profit_by_year(_summary(spark, data_dir, store))
+    return gold.profit_by_year(_product_groups(spark, data_dir, store))
 
 
 def profit_by_year_category(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Report: profit per order year and product category."""
-    return gold.profit_by_year_category(_summary(spark, data_dir, store))
+    return gold.profit_by_year_category(_product_groups(spark, data_dir, store))
 
 
 def profit_by_customer(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -101,12 +106,12 @@ def profit_by_customer_year(spark: SparkSession, data_dir: str, store: TableStor
 
 def profit_rollup_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit by year and category with year subtotals and a grand total."""
-    return gold.profit_rollup_year_category(Mart(spark, data_dir).details)
+    return gold.profit_rollup_year_category(Mart(spark, data_dir).product_groups)
 
 
 def profit_pivot_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per year with one column per product category."""
-    return gold.profit_pivot_year_category(Mart(spark, data_dir).details)
+    return gold.profit_pivot_year_category(Mart(spark, data_dir).product_groups)
 
 
 def top_customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +306,7 @@ def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_lines_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss-making detail rows per category and sub-category."""
-    return sales.loss_lines_by_subcategory(Mart(spark, data_dir).details)
+    return sales.loss_lines_by_subcategory(Mart(spark, data_dir).product_details)
 
 
 def average_order_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,19 +353,19 @@ def customer_contact_standardize(spark: SparkSession, data_dir: str) -> DataFram
 
 def profit_margin_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit and margin per order year and product category."""
-    return sales.profit_margin_by_category_year(Mart(spark, data_dir).details)
+    return sales.profit_margin_by_category_year(Mart(spark, data_dir).product_details)
 
 
 def region_year_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit and margin per customer region and order year."""
     mart = Mart(spark, data_dir)
-    return sales.region_year_profit_margin(mart.details, mart.customers, lambda: mart.hot("Customer_ID"))
+    return sales.region_year_profit_margin(mart.product_details, mart.customers, lambda: mart.hot("Customer_ID"))
 
 
 def customer_first_purchase_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories of each customer's first order day against those bought later."""
     mart = Mart(spark, data_dir)
-    return sales.customer_first_purchase_category(mart.details, lambda: mart.hot("Customer_ID"))
+    return sales.customer_first_purchase_category(mart.product_details, lambda: mart.hot("Customer_ID"))
 
 
 def returning_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,13 +425,45 @@ def product_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every report adds up to the order details' profit."""
     mart = Mart(spark, data_dir)
-    reports = {
-        "year": gold.profit_by_year(mart.summary, ordered=False),
-        "year_category": mart.by_year_category,
-        "customer": gold.profit_by_customer(mart.summary, ordered=False),
-        "customer_year": mart.by_customer_year,
-    }
-    return audits.profit_reconciliation(mart.orders, mart.details, mart.summary, reports)
+    return audits.profit_reconciliation(mart.orders, mart.details)
+
+
+# --- periodic reviews -------------------------------------------------------
+
+
+def promised_ship_days_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines shipped later than usual for their ship mode, per mode and month."""
+    return reviews.promised_ship_days_breaches(Mart(spark, data_dir).orders)
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per customer segment and bucket of line count and value."""
+    mart = Mart(spark, data_dir)
+    orders, customers = mart.conformed("orders", "customers")
+    return reviews.order_size_distribution(orders, customers, lambda: mart.hot("Customer_ID"))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their part in total revenue."""
+    return reviews.product_abc_classes(Mart(spark, data_dir).orders)
+
+
+def unmatched_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown customer and product ids on order lines, with the ids probably meant."""
+    orders, customers, products = Mart(spark, data_dir).conformed("orders", "customers", "products")
+    return reviews.unmatched_id_suggestions(orders, customers, products)
+
+
+def monthly_close_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per order year as known at each month's close, and how it changed since the last."""
+    mart = Mart(spark, data_dir)
+    mart.conform_everything()
+    return reviews.monthly_close_profit(mart.orders, mart.products, mart.raw_orders)
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of customer ids that belong to one customer."""
+    return reviews.duplicate_customers(Mart(spark, data_dir).customers)
 
 
 # --- approximate and sampled views ------------------------------------------
@@ -439,7 +476,7 @@ def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_profit_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate profit quantiles of detail rows per category."""
-    return sketches.approx_profit_quantiles_by_category(Mart(spark, data_dir).details)
+    return sketches.approx_profit_quantiles_by_category(Mart(spark, data_dir).product_details)
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,12 +494,12 @@ def sample_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two sub-categories are bought in the same order."""
-    return baskets.basket_pairs(Mart(spark, data_dir).details)
+    return baskets.basket_pairs(Mart(spark, data_dir).product_details)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sub-category sets bought together in at least 0.2% of orders."""
-    return baskets.frequent_itemsets(Mart(spark, data_dir).details)
+    return baskets.frequent_itemsets(Mart(spark, data_dir).product_details)
 
 
 # --- publishing ------------------------------------------------------------

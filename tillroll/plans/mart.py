@@ -84,10 +84,10 @@ class Mart:
         """
         return self._hot[raw_column]
 
-    def _details(self, fanout: bool) -> DataFrame:
+    def _details(self, fanout: bool, with_customers: bool = True) -> DataFrame:
         self.conform_everything()
         return star.order_details(
-            self.orders, self.customers, self.products, fanout=fanout,
+            self.orders, self.customers if with_customers else None, self.products, fanout=fanout,
             hot_customers=lambda: self.hot("Customer_ID"),
             hot_products=lambda: self.hot("Product_ID"),
         )
@@ -100,13 +100,24 @@ class Mart:
     def details_no_fanout(self) -> DataFrame:
         return self._details(fanout=False)
 
+    @functools.cached_property
+    def product_details(self) -> DataFrame:
+        """Order details without customer_name and country, and without the customer join."""
+        return self._details(fanout=True, with_customers=False)
+
+    @functools.cached_property
+    def product_groups(self) -> DataFrame:
+        """Lines and profit per year and product group; customer keys are checked all the same."""
+        self.conform_everything()
+        return gold.product_group_profit(self.orders, self.products)
+
     @functools.cached_property
     def summary(self) -> DataFrame:
         return gold.profit_summary(self.details, profit_in_cents=True)
 
     @functools.cached_property
     def by_year_category(self) -> DataFrame:
-        return gold.profit_by_year_category(self.summary, ordered=False)
+        return gold.profit_by_year_category(self.product_groups, ordered=False)
 
     @functools.cached_property
     def by_customer_year(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import sum_cents
 from tillroll.functions.text import lower_text, title_case, trim_spaces
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ranking import count_better
+from tillroll.operators.ranking import count_better, range_cuts
 from tillroll.session import checkpoint_dir
 
 
@@ -112,8 +112,9 @@ def rfm_scores(history: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     n = base.count()
     # Range boundaries for the three rankings, from one quantile pass.
     measures = ["recency_days", "frequency", "monetary"]
-    probabilities = [i / 200 for i in range(1, 200)]
-    cuts = dict(zip(measures, base.approxQuantile(measures, probabilities, 0.001)))
+    wanted = range_cuts(n)
+    found = base.approxQuantile(measures, wanted, 0.2 / (len(wanted) + 1)) if wanted else [[], [], []]
+    cuts = dict(zip(measures, found))
     scored = count_better(base, "recency_days", larger_is_better=False, out_col="_kr",
                           cuts=cuts["recency_days"])
     scored = count_better(scored, "frequency", larger_is_better=True, out_col="_kf",

@@ -44,7 +44,7 @@ def one_listing_per_product(products: DataFrame) -> DataFrame:
 
 def order_details(
     orders: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None,
     products: DataFrame,
     *,
     fanout: bool = True,
@@ -63,17 +63,23 @@ def order_details(
     the lines, or are functions returning that map (see
     :func:`tillroll.operators.joins.hot_keys`); their lines are salted when
     the dimension is too large to broadcast.
+
+    With ``customers`` None the customer join is left out, and with it the
+    columns customer_name and country: customer ids are unique, so the rows
+    stay the same.
     """
-    dims_customers = customers.select("customer_id", "customer_name", "country")
     dims_products = (
         products.select("product_id", "category", "sub_category")
         if fanout
         else one_listing_per_product(products)
     )
-    joined = lookup_join(orders, dims_customers, "customer_id", hot_customers)
+    joined, columns = orders, [c for c in DETAIL_COLUMNS if c not in ("customer_name", "country")]
+    if customers is not None:
+        dims_customers = customers.select("customer_id", "customer_name", "country")
+        joined, columns = lookup_join(orders, dims_customers, "customer_id", hot_customers), DETAIL_COLUMNS
     joined = lookup_join(joined, dims_products, "product_id", hot_products)
     joined = fill_defaults(joined, {"category": UNKNOWN, "sub_category": UNKNOWN})
-    return joined.withColumn("profit", round_money("profit", 2)).select(*DETAIL_COLUMNS)
+    return joined.withColumn("profit", round_money("profit", 2)).select(*columns)
 
 
 def join_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:

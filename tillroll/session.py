@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings recommended for the jobs at scale: adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions (one customer may
@@ -83,6 +83,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so nothing before them runs again and
+    a lost executor costs only its own tasks.
+    """
+    folder = scratch_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialize a module's functions by value when they run inside Python tasks.
 
