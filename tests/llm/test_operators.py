@@ -24,7 +24,6 @@ from tillroll.llm import (
     quality_rules,
     url_filter,
 )
-from tillroll.llm.components import connected_components
 from tillroll.llm.hilbert import hilbert_keys
 from tillroll.llm.words import listed
 
@@ -72,12 +71,6 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_components_of_a_chain(spark):
-    links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(60, 61), (61, 61), (None, 3)], "a long, b long")
-    got = {r.id: r.component for r in connected_components(links).collect()}
-    assert got == {k: 0 for k in range(41)} | {60: 60, 61: 60}
-
-
 def test_hilbert_curve_visits_every_cell_once_in_steps_of_one():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)

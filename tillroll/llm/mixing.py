@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import count_words, stored
+from tillroll.llm.words import count_words
+from tillroll.session import stored
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 20  # one task orders about so many words of documents

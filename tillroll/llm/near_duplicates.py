@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
-from tillroll.llm.words import mixed, slices, stored, word_hashes
-from tillroll.session import ship_with_tasks
+from tillroll.llm.words import mixed, slices, word_hashes
+from tillroll.operators.components import connected_components
+from tillroll.session import ship_with_tasks, stored
 
 SHINGLE_WORDS = 5
 SIGNATURE = 128  # minwise tokens of a signature

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.hilbert import hilbert_keys
 from tillroll.llm.near_duplicates import by_group, whole_groups
-from tillroll.llm.words import stored
-from tillroll.session import ship_with_tasks
+from tillroll.session import ship_with_tasks, stored
 
 CURVES = 8
 PROJECTED, BITS = 7, 9  # dimensions of a projection and bits of each

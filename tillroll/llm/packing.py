@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import slices, stored
-from tillroll.session import ship_with_tasks
+from tillroll.llm.words import slices
+from tillroll.session import ship_with_tasks, stored
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary"
 # Pieces of one length are ranked in so many parts, since a third of all

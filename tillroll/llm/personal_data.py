@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import slices, stored
-from tillroll.session import ship_with_tasks
+from tillroll.llm.words import slices
+from tillroll.session import ship_with_tasks, stored
 
 # Kinds that fixed patterns find, in the order in which they are listed.
 BASE = ("email", "ip", "card", "phone")
