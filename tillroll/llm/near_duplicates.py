@@ -129,9 +129,8 @@ def deeper_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             tokens = brief_matrix(batch.column("brief"))
             children = branch(batch.column("node").to_numpy().view(np.uint64)[:, None], tokens)
             again = np.repeat(np.arange(batch.num_rows), BRANCHES)
-            kept = [batch.column(name).take(pa.array(again)) for name in ("rep", "brief", "n_shingles")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(children.view(np.int64).ravel()), *kept], names=["node", "rep", "brief", "n_shingles"]
+                [pa.array(children.view(np.int64).ravel()), batch.column("rep").take(pa.array(again))], names=["node", "rep"]
             )
 
 
@@ -259,25 +258,26 @@ def small_nodes(reps: DataFrame) -> DataFrame:
     near-identical sets: they are dealt into parts that all share the node's
     smallest document, so that the parts stay linked.
     """
-    level, found = reps.select(F.explode("nodes").alias("node"), "rep", "brief", "n_shingles"), None
-    columns, in_node = level.columns, Window.partitionBy("node")
+    # Most documents are alone in most nodes, so marks join only those that are not.
+    marks = reps.select("rep", "brief", "n_shingles")
+    level, found, in_node = reps.select(F.explode("nodes").alias("node"), "rep"), None, Window.partitionBy("node")
     for depth in range(DEPTH, MAX_DEPTH + 1):
         # One member above the limit tells that a node is large; no task gets more.
         first = level.withColumn("k", F.row_number().over(in_node.orderBy("rep"))).where(F.col("k") <= NODE_LIMIT + 1)
         sized = stored(first.withColumn("n", F.count("*").over(in_node)).where("n > 1"), "nodes")
-        small = sized.where(F.col("n") <= NODE_LIMIT).select(*columns)
+        small = sized.where(F.col("n") <= NODE_LIMIT).select("node", "rep")
         found = small if found is None else found.unionByName(small)
-        large = sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node")
+        large = stored(sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node"), "large-nodes")
         if large.isEmpty():
-            return found
-        members = stored(level.join(large, "node"), "large-nodes")
-        level = members.mapInArrow(deeper_batches, "node long, rep long, brief binary, n_shingles long")
+            return found.join(marks, "rep")
+        members = stored(level.join(large, "node").join(marks, "rep"), "large-node-members")
+        level = members.mapInArrow(deeper_batches, "node long, rep long")
     sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("least"))
     parts = F.ceil(F.col("n") / F.lit(NODE_LIMIT // 2))
     part = F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), parts))
     cut = members.join(sizes, "node").withColumn("node", part)
-    heads = cut.select("node", F.col("least").alias("rep")).distinct().join(reps.select("rep", "brief", "n_shingles"), "rep")
-    return found.unionByName(cut.select(*columns)).unionByName(heads.select(*columns))
+    heads = cut.select("node", F.col("least").alias("rep")).distinct()
+    return found.unionByName(cut.select("node", "rep")).unionByName(heads).join(marks, "rep")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
