@@ -71,6 +71,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("deepest", [near_duplicates.DEPTH, near_duplicates.DEPTH + 1])
+def test_large_nodes_branch_and_are_cut_without_losing_links(spark, monkeypatch, deepest):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 6)
+    monkeypatch.setattr(near_duplicates, "MAX_DEPTH", deepest)
+    words = prose(1, 400).split()
+    copies = [" ".join([*words[:k], "changed", *words[k + 1 :]]) for k in range(0, 400, 16)]
+    texts = [*copies, *(prose(k, 50) for k in range(2, 12))]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {k: 0 if k < len(copies) else k for k in range(len(texts))}
+
+
 def test_hilbert_curve_visits_every_cell_once_in_steps_of_one():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)

@@ -251,6 +251,12 @@ def by_group(df: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(step, schema)
 
 
+def with_marks(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """Members of nodes with their marks, which are joined once per document."""
+    nodes = members.groupBy("rep").agg(F.collect_list("node").alias("nodes"))
+    return nodes.join(marks, "rep").select(F.explode("nodes").alias("node"), "rep", "brief", "n_shingles")
+
+
 def small_nodes(reps: DataFrame) -> DataFrame:
     """Members of every node of 2 to ``NODE_LIMIT`` documents, with their marks.
 
@@ -269,15 +275,15 @@ def small_nodes(reps: DataFrame) -> DataFrame:
         found = small if found is None else found.unionByName(small)
         large = stored(sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node"), "large-nodes")
         if large.isEmpty():
-            return found.join(marks, "rep")
-        members = stored(level.join(large, "node").join(marks, "rep"), "large-node-members")
+            return with_marks(found, marks)
+        members = stored(with_marks(level.join(large, "node"), marks), "large-node-members")
         level = members.mapInArrow(deeper_batches, "node long, rep long")
     sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("least"))
     parts = F.ceil(F.col("n") / F.lit(NODE_LIMIT // 2))
     part = F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), parts))
     cut = members.join(sizes, "node").withColumn("node", part)
     heads = cut.select("node", F.col("least").alias("rep")).distinct()
-    return found.unionByName(cut.select("node", "rep")).unionByName(heads).join(marks, "rep")
+    return with_marks(found.unionByName(cut.select("node", "rep")).unionByName(heads), marks)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
