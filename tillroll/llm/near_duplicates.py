@@ -30,7 +30,7 @@ BRANCHES = 2  # tokens that a node picks; above 1 / similarity, so that paths of
 DEPTH = 2  # levels that every document branches at once
 NODE_LIMIT = 1024  # larger nodes branch again
 MAX_DEPTH = 12  # nodes still large here hold near-identical sets and are cut around a common member
-MARGIN = 0.13  # four standard deviations of a similarity estimated from a signature
+MARGIN = 4.2  # standard deviations by which a similarity estimated from a signature may fall short
 
 SKETCH = (
     "doc_id long, n_shingles long, key_a long, key_b long, brief binary, nodes array<long>"
@@ -171,6 +171,7 @@ def grouped(alike: np.ndarray) -> np.ndarray:
 def similar_groups(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Groups within each node whose signatures look similar, once per node."""
     keys, members = [], []
+    enough = least - MARGIN * (least * (1 - least) / SIGNATURE) ** 0.5
     for node in whole_groups(batches, "node"):
         reps, n = node.column("rep").to_numpy(), node.num_rows
         if n < 2:
@@ -180,7 +181,7 @@ def similar_groups(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
         for k in range(0, n, 64):
             equal = (marks[k : k + 64, None, :] == marks[None, :, :]).mean(axis=2)
             fits = np.minimum(sizes[k : k + 64, None], sizes) >= least * np.maximum(sizes[k : k + 64, None], sizes)
-            alike[k : k + 64] = (equal >= least - MARGIN) & fits
+            alike[k : k + 64] = (equal >= enough) & fits
         labels = grouped(alike)
         for label in np.unique(labels):
             group = np.unique(reps[labels == label])
