@@ -82,6 +82,18 @@ def test_large_nodes_branch_and_are_cut_without_losing_links(spark, monkeypatch,
     assert got == {k: 0 if k < len(copies) else k for k in range(len(texts))}
 
 
+def test_pairs_in_a_cut_node_are_found_without_a_common_member(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 6)
+    monkeypatch.setattr(near_duplicates, "MAX_DEPTH", near_duplicates.DEPTH)
+    monkeypatch.setattr(near_duplicates, "TREES", 1)  # no other tree makes up for a cut
+    words, texts = prose(1, 400).split(), []
+    for k in range(20):  # two texts of different pairs overlap by about 80 percent
+        own = [*words[: 18 * k], *prose(100 + k, 18).split(), *words[18 * k + 18 :]]
+        texts += [" ".join(own), " ".join([*own, "changed"])]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {k: k - k % 2 for k in range(40)}
+
+
 def test_hilbert_curve_visits_every_cell_once_in_steps_of_one():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)

@@ -29,7 +29,7 @@ TREES = 4
 BRANCHES = 2  # tokens that a node picks; above 1 / similarity, so that paths of similar sets survive
 DEPTH = 2  # levels that every document branches at once
 NODE_LIMIT = 1024  # larger nodes branch again
-MAX_DEPTH = 12  # nodes still large here hold near-identical sets and are cut around a common member
+MAX_DEPTH = 12  # nodes still large here are cut into parts
 MARGIN = 4.2  # standard deviations by which a similarity estimated from a signature may fall short
 
 SKETCH = (
@@ -258,15 +258,15 @@ def with_marks(members: DataFrame, marks: DataFrame) -> DataFrame:
     return nodes.join(marks, "rep").select(F.explode("nodes").alias("node"), "rep", "brief", "n_shingles")
 
 
-def small_nodes(reps: DataFrame) -> DataFrame:
+def small_nodes(reps: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Members of every node of 2 to ``NODE_LIMIT`` documents, with their marks.
 
-    Larger nodes branch further.  Those that stay large at ``MAX_DEPTH`` hold
-    near-identical sets: they are dealt into parts that all share the node's
-    smallest document, so that the parts stay linked.
+    Larger nodes branch further.  Those that stay large at ``MAX_DEPTH`` are
+    dealt into parts that all share the node's smallest document, which links
+    most near-identical sets.  Their members are also returned on their own
+    (``node``, ``rep``; None if there are none): see :func:`uncompared`.
     """
     # Most documents are alone in most nodes, so marks join only those that are not.
-    marks = reps.select("rep", "brief", "n_shingles")
     level, found, in_node = reps.select(F.explode("nodes").alias("node"), "rep"), None, Window.partitionBy("node")
     for depth in range(DEPTH, MAX_DEPTH + 1):
         # One member above the limit tells that a node is large; no task gets more.
@@ -276,7 +276,7 @@ def small_nodes(reps: DataFrame) -> DataFrame:
         found = small if found is None else found.unionByName(small)
         large = stored(sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node"), "large-nodes")
         if large.isEmpty():
-            return with_marks(found, marks)
+            return with_marks(found, marks), None
         members = stored(with_marks(level.join(large, "node"), marks), "large-node-members")
         level = members.mapInArrow(deeper_batches, "node long, rep long")
     sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("least"))
@@ -284,7 +284,47 @@ def small_nodes(reps: DataFrame) -> DataFrame:
     part = F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), parts))
     cut = members.join(sizes, "node").withColumn("node", part)
     heads = cut.select("node", F.col("least").alias("rep")).distinct()
-    return with_marks(found.unionByName(cut.select("node", "rep")).unionByName(heads), marks)
+    return with_marks(found.unionByName(cut.select("node", "rep")).unionByName(heads), marks), members.select("node", "rep")
+
+
+def uncompared(cut: DataFrame, labels: DataFrame) -> DataFrame:
+    """Nodes that bring together all members of a cut node that are not linked yet.
+
+    ``labels`` has the component of every linked document.  Members of a node's
+    largest component need no comparison with each other.  The others are dealt
+    into blocks, and each of these meets itself and every other block once.
+    """
+    members = cut.join(labels.select(F.col("id").alias("rep"), "component"), "rep", "left").select(
+        "node", "rep", F.coalesce("component", "rep").alias("component")
+    )
+    nodes = (
+        members.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    )
+    blocks = lambda n: F.ceil(n / F.lit(NODE_LIMIT // 2))
+    nodes = nodes.select("node", "main", blocks(F.col("n") - F.col("main.n")).alias("apart"), blocks(F.col("main.n")).alias("linked"))
+    dealt, apart = F.xxhash64("node", "rep"), F.col("component") != F.col("main.component")
+    placed = members.join(nodes, "node").select(
+        "node", "rep", "apart", "linked",
+        F.when(apart, F.pmod(dealt, F.col("apart"))).otherwise(F.col("apart") + F.pmod(dealt, F.col("linked"))).alias("block"),
+    )
+    others = F.col("apart") + F.when(F.col("block") < F.col("apart"), F.col("linked")).otherwise(0)
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+    return met.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "rep")
+
+
+def links_within(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a node, confirmed on their full sets."""
+    groups = stored(
+        by_group(nodes, "node", partial(similar_groups, least=percent / 100), "group long, members array<long>")
+        .dropDuplicates(["group"]).select("group", F.explode("members").alias("rep")),
+        "groups",
+    )
+    texts = docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").select(
+        F.col("doc_id").alias("rep"), "text"
+    )
+    full = groups.join(texts.mapInArrow(set_batches, "rep long, shingles binary"), "rep")
+    return by_group(full, "group", partial(confirmed_links, percent=percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -309,16 +349,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     sets = stored(sets, "sets")
 
-    groups = stored(
-        by_group(small_nodes(sets), "node", partial(similar_groups, least=percent / 100), "group long, members array<long>")
-        .dropDuplicates(["group"]).select("group", F.explode("members").alias("rep")),
-        "groups",
-    )
-    texts = docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").select(
-        F.col("doc_id").alias("rep"), "text"
-    )
-    full = groups.join(texts.mapInArrow(set_batches, "rep long, shingles binary"), "rep")
-    labels = connected_components(by_group(full, "group", partial(confirmed_links, percent=percent), "a long, b long"))
+    marks = sets.select("rep", "brief", "n_shingles")
+    nodes, cut = small_nodes(sets, marks)
+    labels = connected_components(links_within(nodes, docs, percent))
+    if cut is not None:
+        more = links_within(with_marks(uncompared(cut, labels), marks), docs, percent)
+        labels = connected_components(more.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     classes = sets.join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
         "key_a", "key_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")
