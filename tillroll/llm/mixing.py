@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import count_words
-from tillroll.session import stored
+from tillroll.session import numbered, stored
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 20  # one task orders about so many words of documents
@@ -72,18 +72,23 @@ def seeded(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, also: tuple[str, ...] = ()
+) -> DataFrame:
     """Decide how many words of each document the mix takes.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``.  Returns one row per row
     of ``docs``: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target``, ``taken`` (words, repeats counted), ``copies`` (how often the
-    whole text is taken) and ``cut`` (words of one more, partial copy).
+    whole text is taken) and ``cut`` (words of one more, partial copy).  Columns
+    of ``docs`` named in ``also`` are added.
 
     Null sources form one source.  Texts without words have size 0 and none is
     taken.  The same rows and seed give the same mix.
     """
-    sizes = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    # Documents without an id are dealt by their text, so that they do not all meet in one shard.
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")
+    sizes = stored(docs.select("doc_id", "source", *also, unnamed, count_words(F.col("text")).alias("size")), "sizes")
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long")
     sources = apportion(sources.withColumn("blocks", blocks), "target", "blocks", "source").withColumn(
@@ -92,14 +97,14 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
     sources = stored(sources.withColumnRenamed("source", "_source"), "sources")
 
     dealt = sizes.join(sources, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "shard", F.pmod(seeded(seed, "doc_id"), F.col("shards"))
+        "shard", F.pmod(seeded(seed, "doc_id", "unnamed"), F.col("shards"))
     )
     shards = apportion(
         dealt.groupBy("_source", "shard", "quota").agg(F.sum("size").alias("shard_size")).withColumnRenamed("quota", "blocks"),
         "shard_size", "blocks", "shard", ("_source",),
     ).select(F.col("_source").alias("_of"), F.col("shard").alias("_shard"), "shard_size", (F.col("quota") * BLOCK_WORDS).alias("wanted"))
 
-    in_order = Window.partitionBy("_source", "shard").orderBy(seeded(seed + 1, "doc_id"), "doc_id", "size")
+    in_order = Window.partitionBy("_source", "shard").orderBy(seeded(seed + 1, "doc_id", "unnamed"), "doc_id", "size", *also)
     placed = dealt.drop("quota", "blocks").withColumn(
         "start", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     ).join(shards, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("shard") == F.col("_shard")))
@@ -114,7 +119,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
     })
     return placed.select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("copies") * F.col("size") + F.col("cut")).alias("taken"), "copies", "cut",
+        (F.col("copies") * F.col("size") + F.col("cut")).alias("taken"), "copies", "cut", *also,
     )
 
 
@@ -127,15 +132,17 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
     """Documents as the mix takes them: repeated, cut or left out.
 
-    Returns the columns of ``docs``, one row per copy taken.  ``doc_id`` must
-    identify a document; ``options`` are those of :func:`mix_sources`.
+    Returns the columns of ``docs``, one row per copy taken.  Every row counts
+    as a document, also if its ``doc_id`` is null or repeated; ``options`` are
+    those of :func:`mix_sources`.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select(F.col("doc_id").alias("_id"), "copies", "cut")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("_id"))
+    rows = numbered(docs, "numbered-documents")
+    taken = mix_sources(rows.select("row.doc_id", "row.source", "row.text", "row_id"), also=("row_id",), **options)
+    taken = taken.where("taken > 0").select("row_id", "copies", "cut")
     parts = F.concat(
         F.array_repeat(F.lit(0).cast("long"), F.col("copies").cast("int")),
         F.when(F.col("cut") > 0, F.array("cut")).otherwise(F.array().cast("array<bigint>")),
     )
-    copies = rows.join(taken, "_id").select("row", F.explode(parts).alias("_cut"))
+    copies = rows.join(taken, "row_id").select("row", F.explode(parts).alias("_cut"))
     text = F.when(F.col("_cut") > 0, first_words(F.col("row.text"), F.col("_cut"))).otherwise(F.col("row.text"))
     return copies.withColumn("row", F.col("row").withField("text", text)).select("row.*")

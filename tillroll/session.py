@@ -12,6 +12,7 @@ import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings recommended for the jobs at scale: adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions (one customer may
@@ -94,6 +95,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """Every row of ``df`` as ``row``, with a ``row_id`` of its own.
+
+    The numbers are stored with the rows, so they stay the same wherever the
+    result is read.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+    return stored(df.select(row, F.monotonically_increasing_id().alias("row_id")), purpose)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialize a module's functions by value when they run inside Python tasks.
 
