@@ -189,8 +189,7 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
     coder = Tokenizer.from_str(vocabulary)
-    coder.encode_special_tokens = True
-    texts = [*ODD_TEXTS, "two\n\nbreaks a\nb  c \n d\te", "x <|endoftext|> y's", *(prose(k, 300) for k in range(5))]
+    texts = [*ODD_TEXTS, "two\n\nbreaks a\nb  c \n d\te", "x <|endoftext|> y's", "a  <|endoftext|><|endoftext|>\n b", *(prose(k, 300) for k in range(5))]
     pieces = {}
     for r in packing.pack_documents(documents(spark, texts), vocabulary, size=256).collect():
         assert r.offset + r.length <= 256

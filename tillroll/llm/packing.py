@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import chain
@@ -31,10 +32,11 @@ class ByteTokenizer:
     """Token ids of byte-level BPE, with the words seen so far kept.
 
     ``vocabulary`` is a ``tokenizers`` JSON file's content, whose token ids
-    follow the order of the merges.  Control strings inside a text are ordinary
-    text.  A single space between two words always starts a token, so words are
-    coded on their own; texts with other white space around a space are coded
-    whole.
+    follow the order of the merges.  The file's added tokens, such as an end
+    mark, get their own ids wherever a text holds them, and the text on either
+    side is coded apart.  A single space between two words always starts a
+    token, so words are coded on their own; texts with added tokens or with
+    other white space around a space are coded whole.
     """
 
     SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -44,21 +46,29 @@ class ByteTokenizer:
         import tiktoken
 
         parsed = json.loads(vocabulary)
-        control = {t["content"] for t in parsed["added_tokens"]}
+        self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        if any(t.get(flag) for t in parsed["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        # The longest of those that start at one place counts; without any, nothing matches.
+        longest = sorted(self.added, key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(map(re.escape, longest)) or '(?!)'})")
         # The byte-level alphabet writes printable bytes as themselves and the others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         alphabet = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
         ranks = {
             bytes(alphabet[c] for c in token): rank
-            for token, rank in parsed["model"]["vocab"].items() if token not in control
+            for token, rank in parsed["model"]["vocab"].items() if token not in self.added
         }
         self.coder = tiktoken.Encoding("bytes", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
         (self.line_break,) = self.coder.encode_ordinary("\n")
         self.known: dict[str, bytes | None] = {}  # None: white space at an end
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
+        ids: list[int] = []
+        for k, part in enumerate(self.marks.split(text)):
+            ids += [self.added[part]] if k % 2 else self.coder.encode_ordinary(part)
+        return np.array(ids, "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Code new words in one go; a line break between two is a token of its own."""
@@ -85,7 +95,7 @@ class ByteTokenizer:
             self.learn(new)
         for text, (first, *others) in zip(texts, words, strict=True):
             coded = [self.known[w] for w in others]
-            if None in coded or first[-1:].isspace():
+            if None in coded or first[-1:].isspace() or any(mark in text for mark in self.added):
                 yield self.whole(text)
             else:
                 yield self.whole(first) + b"".join(coded)
