@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    byte_model,
     credentials,
     mixing,
     near_duplicates,
@@ -110,3 +111,10 @@ def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", *counts,
         F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def probable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of all documents is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_raw(spark, data_dir, "documents").withColumn("held_out", held_out)
+    return byte_model.score_texts(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
