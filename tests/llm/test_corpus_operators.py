@@ -94,6 +94,25 @@ def test_pairs_in_a_cut_node_are_found_without_a_common_member(spark, monkeypatc
     assert got == {k: k - k % 2 for k in range(40)}
 
 
+def test_rows_grow_in_proportion_to_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 20)
+    stored, rows = near_duplicates.stored, []
+
+    def counted(df, purpose):
+        held = stored(df, purpose)
+        rows[-1] += held.count()
+        return held
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    words = prose(1, 300).split()
+    for copies in (100, 200, 400):
+        rows.append(0)
+        texts = [" ".join([*words[: k % 300], f"changed{k}", *words[k % 300 + 1 :]]) for k in range(copies)]
+        got = near_duplicates.near_duplicates(documents(spark, texts))
+        assert got.where("component_id = 0").count() == copies
+    assert rows[1] < 2.5 * rows[0] and rows[2] < 2.5 * rows[1]
+
+
 def test_hilbert_curve_visits_every_cell_once_in_steps_of_one():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)
@@ -190,10 +209,13 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
         vocabulary = file.read()
     coder = Tokenizer.from_str(vocabulary)
     texts = [*ODD_TEXTS, "two\n\nbreaks a\nb  c \n d\te", "x <|endoftext|> y's", "a  <|endoftext|><|endoftext|>\n b", *(prose(k, 300) for k in range(5))]
-    pieces = {}
-    for r in packing.pack_documents(documents(spark, texts), vocabulary, size=256).collect():
-        assert r.offset + r.length <= 256
+    pieces, sequences = {}, {}
+    for r in packing.pack_documents(documents(spark, texts).repartition(3), vocabulary, size=256).collect():
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
         pieces.setdefault(r.doc_id, {})[r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    for places in map(sorted, sequences.values()):
+        ends = [0, *itertools.accumulate(length for _, length in places)]
+        assert [offset for offset, _ in places] == ends[:-1] and ends[-1] <= 256
     for k, text in enumerate(texts):
         assert sum((pieces[k][s] for s in sorted(pieces[k])), []) == [*coder.encode(text or "", add_special_tokens=False).ids, 2]
 
@@ -223,6 +245,8 @@ def test_weak_secrets_need_their_complement(spark):
     got = {r[0]: r[1] for r in credentials.with_secrets(docs).select("row.doc_id", listed(F.col("spans"))).collect()}
     assert got[0] == "access:2:22,key:23:63" and got[1] == "" and got[2] == "assign:0:20"
     clean = {r.doc_id: r.text for r in credentials.without_secrets(docs).collect()}
+    harmless = documents(spark, ["token: abcdef see https://docs.example.org/page"] * 2)
+    assert {r.text for r in credentials.without_secrets(harmless).collect()} == {"[SECRET] see https://docs.example.org/page"}
     assert clean[0] == "é [SECRET] [SECRET]" and clean[1] == f"{key} alone" and clean[3] is None
 
 

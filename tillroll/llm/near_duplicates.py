@@ -26,10 +26,11 @@ from tillroll.session import ship_with_tasks, stored
 SHINGLE_WORDS = 5
 SIGNATURE = 128  # minwise tokens of a signature
 TREES = 4
-BRANCHES = 2  # tokens that a node picks; above 1 / similarity, so that paths of similar sets survive
+BRANCHES = 2  # tokens that a node picks
 DEPTH = 2  # levels that every document branches at once
-NODE_LIMIT = 1024  # larger nodes branch again
-MAX_DEPTH = 12  # nodes still large here are cut into parts
+SECOND_BRANCH = 4  # deeper down, one node in so many picks a second token: 1 / similarity on average
+NODE_LIMIT = 999  # larger nodes branch again
+MAX_DEPTH = 12  # nodes still large here are compared block by block
 MARGIN = 4.2  # standard deviations by which a similarity estimated from a signature may fall short
 
 SKETCH = (
@@ -123,14 +124,20 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def deeper_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Branch each member of a node once more."""
+    """Branch each member of a node once more.
+
+    All go on by one token and, in some nodes, by a second one, so that paths of
+    similar sets survive while the rows hardly grow.
+    """
     for batch in batches:
         if batch.num_rows:
-            tokens = brief_matrix(batch.column("brief"))
-            children = branch(batch.column("node").to_numpy().view(np.uint64)[:, None], tokens)
-            again = np.repeat(np.arange(batch.num_rows), BRANCHES)
+            nodes = batch.column("node").to_numpy().view(np.uint64)
+            children = branch(nodes[:, None], brief_matrix(batch.column("brief")))
+            taken = np.ones(children.shape, bool)
+            taken[:, 1:] = (mixed(nodes + np.uint64(1)) % np.uint64(SECOND_BRANCH) == 0)[:, None]
+            again = np.nonzero(taken)[0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(children.view(np.int64).ravel()), batch.column("rep").take(pa.array(again))], names=["node", "rep"]
+                [pa.array(children[taken].view(np.int64)), batch.column("rep").take(pa.array(again))], names=["node", "rep"]
             )
 
 
@@ -169,7 +176,10 @@ def grouped(alike: np.ndarray) -> np.ndarray:
 
 
 def similar_groups(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Groups within each node whose signatures look similar, once per node."""
+    """Groups within each node whose signatures look similar.
+
+    Documents of one ``component`` are linked already and are not compared.
+    """
     keys, members = [], []
     enough = least - MARGIN * (least * (1 - least) / SIGNATURE) ** 0.5
     for node in whole_groups(batches, "node"):
@@ -177,11 +187,12 @@ def similar_groups(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
         if n < 2:
             continue
         marks, sizes = brief_matrix(node.column("brief")), node.column("n_shingles").to_numpy()
+        component = node.column("component").to_numpy()
         alike = np.zeros((n, n), bool)
         for k in range(0, n, 64):
             equal = (marks[k : k + 64, None, :] == marks[None, :, :]).mean(axis=2)
             fits = np.minimum(sizes[k : k + 64, None], sizes) >= least * np.maximum(sizes[k : k + 64, None], sizes)
-            alike[k : k + 64] = (equal >= enough) & fits
+            alike[k : k + 64] = (equal >= enough) & fits & (component[k : k + 64, None] != component)
         labels = grouped(alike)
         for label in np.unique(labels):
             group = np.unique(reps[labels == label])
@@ -255,56 +266,59 @@ def by_group(df: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
 def with_marks(members: DataFrame, marks: DataFrame) -> DataFrame:
     """Members of nodes with their marks, which are joined once per document."""
     nodes = members.groupBy("rep").agg(F.collect_list("node").alias("nodes"))
-    return nodes.join(marks, "rep").select(F.explode("nodes").alias("node"), "rep", "brief", "n_shingles")
+    return nodes.join(marks, "rep").select(F.explode("nodes").alias("node"), *marks.columns)
+
+
+def sized_nodes(level: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of nodes of 2 to ``NODE_LIMIT`` documents, and the larger nodes."""
+    in_node = Window.partitionBy("node")
+    # One member above the limit tells that a node is large; no task gets more.
+    first = level.withColumn("k", F.row_number().over(in_node.orderBy("rep"))).where(F.col("k") <= NODE_LIMIT + 1)
+    sized = stored(first.withColumn("n", F.count("*").over(in_node)).where("n > 1"), "nodes")
+    large = stored(sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node"), "large-nodes")
+    return sized.where(F.col("n") <= NODE_LIMIT).select("node", "rep"), large
 
 
-def small_nodes(reps: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Members of every node of 2 to ``NODE_LIMIT`` documents, with their marks.
+def fullest_parts(members: DataFrame) -> DataFrame:
+    """Every document of the large nodes once, in a part of the largest node it is in.
 
-    Larger nodes branch further.  Those that stay large at ``MAX_DEPTH`` are
-    dealt into parts that all share the node's smallest document, which links
-    most near-identical sets.  Their members are also returned on their own
-    (``node``, ``rep``; None if there are none): see :func:`uncompared`.
+    All parts of a node share its smallest document.  That links most near
+    copies, however many there are, at one row for each.
     """
-    # Most documents are alone in most nodes, so marks join only those that are not.
-    level, found, in_node = reps.select(F.explode("nodes").alias("node"), "rep"), None, Window.partitionBy("node")
-    for depth in range(DEPTH, MAX_DEPTH + 1):
-        # One member above the limit tells that a node is large; no task gets more.
-        first = level.withColumn("k", F.row_number().over(in_node.orderBy("rep"))).where(F.col("k") <= NODE_LIMIT + 1)
-        sized = stored(first.withColumn("n", F.count("*").over(in_node)).where("n > 1"), "nodes")
-        small = sized.where(F.col("n") <= NODE_LIMIT).select("node", "rep")
-        found = small if found is None else found.unionByName(small)
-        large = stored(sized.where((F.col("n") > NODE_LIMIT) & (F.col("k") == 1)).select("node"), "large-nodes")
-        if large.isEmpty():
-            return with_marks(found, marks), None
-        members = stored(with_marks(level.join(large, "node"), marks), "large-node-members")
-        level = members.mapInArrow(deeper_batches, "node long, rep long")
     sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("least"))
-    parts = F.ceil(F.col("n") / F.lit(NODE_LIMIT // 2))
-    part = F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), parts))
-    cut = members.join(sizes, "node").withColumn("node", part)
-    heads = cut.select("node", F.col("least").alias("rep")).distinct()
-    return with_marks(found.unionByName(cut.select("node", "rep")).unionByName(heads), marks), members.select("node", "rep")
+    fullest = members.join(sizes, "node").groupBy("rep").agg(F.max(F.struct("n", "node", "least")).alias("of"))
+    part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("of.n") / F.lit(NODE_LIMIT // 2)))
+    parts = fullest.select(F.xxhash64("of.node", part).alias("node"), "rep", "of.least")
+    return parts.select("node", "rep").unionByName(parts.select("node", F.col("least").alias("rep")).distinct())
+
+
+def unlinked(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Large nodes whose members are not all linked yet: ``n``, the largest component ``main`` and those ``apart`` from it."""
+    labelled = with_labels(members, labels)
+    return (
+        labelled.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+        .withColumn("apart", F.col("n") - F.col("main.n")).where("apart > 0")
+    )
+
+
+def with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the component of every document; one without links is its own."""
+    known = labels.select(F.col("id").alias("rep"), "component")
+    return members.join(known, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
 
 
-def uncompared(cut: DataFrame, labels: DataFrame) -> DataFrame:
-    """Nodes that bring together all members of a cut node that are not linked yet.
+def met_blocks(members: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Small nodes that bring together all members of large nodes that are not linked yet.
 
-    ``labels`` has the component of every linked document.  Members of a node's
-    largest component need no comparison with each other.  The others are dealt
-    into blocks, and each of these meets itself and every other block once.
+    Members of a node's largest component need no comparison with each other.
+    The others are dealt into blocks, and each of these meets itself and every
+    other block once.
     """
-    members = cut.join(labels.select(F.col("id").alias("rep"), "component"), "rep", "left").select(
-        "node", "rep", F.coalesce("component", "rep").alias("component")
-    )
-    nodes = (
-        members.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
-        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
-    )
     blocks = lambda n: F.ceil(n / F.lit(NODE_LIMIT // 2))
-    nodes = nodes.select("node", "main", blocks(F.col("n") - F.col("main.n")).alias("apart"), blocks(F.col("main.n")).alias("linked"))
+    nodes = nodes.select("node", "main", blocks(F.col("apart")).alias("apart"), blocks(F.col("main.n")).alias("linked"))
     dealt, apart = F.xxhash64("node", "rep"), F.col("component") != F.col("main.component")
-    placed = members.join(nodes, "node").select(
+    placed = with_labels(members.join(nodes, "node"), labels).select(
         "node", "rep", "apart", "linked",
         F.when(apart, F.pmod(dealt, F.col("apart"))).otherwise(F.col("apart") + F.pmod(dealt, F.col("linked"))).alias("block"),
     )
@@ -313,6 +327,38 @@ def uncompared(cut: DataFrame, labels: DataFrame) -> DataFrame:
     return met.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "rep")
 
 
+def similar_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between similar sets of ``docs``, enough to connect all of them.
+
+    Small nodes of the trees are compared whole.  The members of large ones
+    first meet in parts, which links most near copies.  A node whose members
+    are all linked ends there; one with few others compares these with all; the
+    rest branches further.
+    """
+    marks = sets.select("rep", "brief", "n_shingles", F.col("rep").alias("component"))
+    # Most documents are alone in most nodes, so marks join only those that are not.
+    nodes, large = sized_nodes(sets.select(F.explode("nodes").alias("node"), "rep"))
+    if large.isEmpty():
+        return links_within(with_marks(nodes, marks), docs, percent)
+
+    level, labels = sets.select(F.explode("nodes").alias("node"), "rep"), None
+    for depth in range(DEPTH, MAX_DEPTH + 1):
+        members = stored(level.join(large, "node"), "large-node-members")
+        if labels is None:
+            labels = stored(connected_components(links_within(with_marks(fullest_parts(members), marks), docs, percent)), "labels")
+        open_nodes = stored(unlinked(members, labels), "open-nodes")
+        branches = (F.col("apart") > NODE_LIMIT // 2) & F.lit(depth < MAX_DEPTH)
+        nodes = nodes.unionByName(met_blocks(members, open_nodes.where(~branches), labels))
+        rest = open_nodes.where(branches).select("node")
+        if rest.isEmpty():
+            break
+        level = stored(with_marks(members.join(rest, "node"), marks).mapInArrow(deeper_batches, "node long, rep long"), "deeper-nodes")
+        small, large = sized_nodes(level)
+        nodes = nodes.unionByName(small)
+    links = links_within(with_marks(nodes, with_labels(marks.drop("component"), labels)), docs, percent)
+    return links.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
+
+
 def links_within(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between documents that share a node, confirmed on their full sets."""
     groups = stored(
@@ -349,13 +395,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     sets = stored(sets, "sets")
 
-    marks = sets.select("rep", "brief", "n_shingles")
-    nodes, cut = small_nodes(sets, marks)
-    labels = connected_components(links_within(nodes, docs, percent))
-    if cut is not None:
-        more = links_within(with_marks(uncompared(cut, labels), marks), docs, percent)
-        labels = connected_components(more.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-
+    labels = connected_components(similar_links(sets, docs, percent))
     classes = sets.join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
         "key_a", "key_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")
     )
