@@ -11,21 +11,19 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import slices
 from tillroll.session import ship_with_tasks, stored
 
-PIECES = "doc_id long, piece int, start long, length int, ids binary"
-# Pieces of one length are ranked in so many parts, since a third of all
-# pieces may have the full length.
-RANK_PARTS = 1024
+PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
 
 
 class ByteTokenizer:
@@ -101,18 +99,16 @@ class ByteTokenizer:
                 yield self.whole(first) + b"".join(coded)
 
 
-@cache
-def tokenizer(vocabulary: str) -> ByteTokenizer:
-    """One tokenizer per Python worker; its tasks share the words seen."""
-    return ByteTokenizer(vocabulary)
-
-
 def token_pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Tokenize texts and cut those longer than ``size``, the shorter piece first."""
-    coder, end = tokenizer(vocabulary), np.array([end_id], "<u4").tobytes()
+    """Tokenize texts and cut those longer than ``size``, the shorter piece first.
+
+    ``place`` counts the task's earlier pieces of the same length.
+    """
+    coder, end = ByteTokenizer(vocabulary), np.array([end_id], "<u4").tobytes()
+    task, met = TaskContext.get().partitionId(), [0] * (size + 1)
     for batch in batches:
         for part in slices(batch, "text"):
-            docs, pieces, starts, lengths, held = [], [], [], [], []
+            docs, pieces, starts, lengths, held, places = [], [], [], [], [], []
             texts = [text or "" for text in part.column("text").to_pylist()]
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), coder.ids(texts), strict=True):
                 ids += end
@@ -124,10 +120,12 @@ def token_pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int
                     starts.append(a)
                     lengths.append(b - a)
                     held.append(ids[4 * a : 4 * b])
+                    places.append(met[b - a])
+                    met[b - a] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int32()), pa.array(held, pa.binary())],
-                names=["doc_id", "piece", "start", "length", "ids"],
+                 pa.array(lengths, pa.int32()), pa.array(held, pa.binary()), pa.array([task] * len(docs), pa.int32()), pa.array(places, pa.int64())],
+                names=["doc_id", "piece", "start", "length", "ids", "task", "place"],
             )
 
 
@@ -199,21 +197,16 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int
     """
     step = partial(token_pieces, vocabulary=vocabulary, end_id=end_id, size=size)
     pieces = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(step, PIECES), "pieces")
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)))
-
-    # At most size x RANK_PARTS counts, whatever the number of documents.
-    parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    # Pieces are ranked where they were cut: those of earlier tasks come first.
+    tasks = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
+    counts = {r["length"]: r["n"] for r in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = docs.sparkSession.createDataFrame(
         plan_slots(counts, size) or [(0,) * 6],
         "of int, first_rank long, last_rank long, each long, first_sequence long, first_offset long",
     )
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = parts.select("length", "part", F.coalesce(before, F.lit(0)).alias("before"))
-    in_part = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start")
-    ranked = pieces.withColumn("rank", F.row_number().over(in_part) - 1).join(parts, ["length", "part"]).withColumn(
-        "rank", F.col("rank") + F.col("before")
-    )
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = stored(tasks.select("length", "task", F.coalesce(before, F.lit(0)).alias("before")), "piece-ranks")
+    ranked = pieces.join(tasks, ["length", "task"]).withColumn("rank", F.col("place") + F.col("before"))
     # The plan has a bounded number of ranges, so every task can hold it.
     slot = (F.col("length") == F.col("of")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     place = F.col("rank") - F.col("first_rank")
