@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 # Kinds of secrets in the order in which they are listed: the pattern, and the
 # group whose length counts, with its least length.
 STRONG = {
@@ -47,7 +49,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     positions count code points and ``end`` is exclusive.
 
     Weak kinds are joined to their complements by distance: a bare key counts
-    next to an access identifier, an endpoint next to both or to an assignment.
+    next to an access identifier, an endpoint next to both.
     """
     text = F.col("text")
     by_kind = F.array(*[
@@ -74,7 +76,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     close = lambda kind: F.max(F.col("kind") == kind).over(near)
     linked = (
         F.when(F.col("kind") == "key", close("access"))
-        .when(F.col("kind") == "endpoint", close("assign") | close("access") & close("key"))
+        .when(F.col("kind") == "endpoint", close("access") & close("key"))
         .otherwise(True)
     )
     return (
@@ -83,16 +85,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     )
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
+def with_secrets(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every row of ``docs`` as ``row``, with the ``spans`` of its secrets.
 
-    Null and empty texts, and texts without secrets, have an empty array.  All
-    columns of ``docs`` stay in ``row``, whatever their names.
+    ``row`` has the columns ``keep`` of ``docs`` (default: all), whatever their
+    names.  Null and empty texts, and texts without secrets, have an empty
+    array; rows that repeat a document each have its spans.
     """
-    found = find_secrets(docs.select("doc_id", "text")).select(
+    # Few documents hold secrets, and once their spans are stored Spark knows how few.
+    found = stored(find_secrets(docs.select("doc_id", "text")), "secrets").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans"
     )
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
+    row = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row")
+    rows = docs.select(row, "doc_id", F.xxhash64("text").alias("hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
     none = F.array().cast("array<struct<start:bigint,place:int,kind:string,end:bigint>>")
     return rows.join(found, same, "left").select("row", F.coalesce("spans", none).alias("spans"))

@@ -104,7 +104,7 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document: counts, and spans as ``kind:start:end``."""
-    found = credentials.with_secrets(read_raw(spark, data_dir, "documents").select("doc_id", "text"))
+    found = credentials.with_secrets(read_raw(spark, data_dir, "documents"), keep=["doc_id"])
     strong = F.filter("spans", lambda s: s["place"] < len(credentials.STRONG))
     counts = [count_kind("spans", kind).alias(f"n_{kind}") for kind in credentials.STRONG]
     return found.select(
