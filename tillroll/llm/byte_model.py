@@ -29,8 +29,7 @@ from tillroll.session import ship_with_tasks, stored
 DEPTH = 5  # bytes of context
 EDGE = 0xFF  # before and after every text; no UTF-8 text holds it
 END = np.uint64(0)  # key of the token that ends a text
-# Keys seen at least once in so many places are looked up by every task: at most so many.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 20  # of the words and of the windows, at most so many are looked up by every task
 MOST_HELD = 1 << 22  # distinct keys that a task counts before it passes them on
 SUBTREES = 8 * (DEPTH - 1)  # windows that agree above these bits share the last two bytes
 
@@ -285,6 +284,19 @@ def lists(keys: np.ndarray, places: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(keys.view(np.int64)))
 
 
+def frequent_keys(needed: DataFrame, kind: int, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent keys of a kind, at most ``FREQUENT``, with their values."""
+    keys = needed.where(F.col("kind") == kind).withColumn("size", F.floor(16 * F.log2("seen")))
+    sizes, least, total = keys.groupBy("size").count().orderBy(F.desc("size")), None, 0
+    for row in sizes.collect():  # sizes grow with the logarithm of a count
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        least = row["size"]
+    table = keys.where(F.col("size") >= F.lit(least)).select("key", F.col(column).cast("double").alias("value")).toArrow()
+    return table.column("key").to_numpy().view(np.uint64), table.column("value").to_numpy()
+
+
 def score_texts(docs: DataFrame, learn: Column, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Log10 probability of every text under models of the rows where ``learn`` holds.
 
@@ -305,7 +317,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: tuple[str, ...] = ("doc_id
         "counts",
     )
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(
-        F.sum("learned").alias("learned"), F.sum(F.col("learned") + F.col("others")).alias("seen"), F.count_if(F.col("learned") > 0).alias("known")
+        F.sum("learned").alias("learned"), F.count_if(F.col("learned") > 0).alias("known")
     ).collect()}
     train_tokens = sums[WORD]["learned"] if sums else 0
     total = train_tokens + (sums[WORD]["known"] if sums else 0) + 1
@@ -313,11 +325,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: tuple[str, ...] = ("doc_id
     # Both kinds of keys with what a text needs of them: the words' counts and the windows' values.
     needed = counts.join(learned_windows(counts).withColumn("kind", F.lit(WINDOW)), ["kind", "key"], "left")
     needed = stored(needed.select("kind", "key", "learned", "value", (F.col("learned") + F.col("others")).alias("seen")), "values")
-    tables = []
-    for kind, column in ((WORD, "learned"), (WINDOW, "value")):
-        least = sums[kind]["seen"] / FREQUENT if sums else 0
-        table = needed.where((F.col("kind") == kind) & (F.col("seen") >= least)).select("key", F.col(column).cast("double").alias("value")).toArrow()
-        tables.append((table.column("key").to_numpy().view(np.uint64), table.column("value").to_numpy()))
+    tables = [frequent_keys(needed, WORD, "learned"), frequent_keys(needed, WINDOW, "value")]
     frequent = docs.sparkSession.sparkContext.broadcast(tables)
 
     numbered = docs.select(text, row, F.monotonically_increasing_id().alias("row_id"))
