@@ -30,7 +30,7 @@ DEPTH = 5  # bytes of context
 EDGE = 0xFF  # before and after every text; no UTF-8 text holds it
 END = np.uint64(0)  # key of the token that ends a text
 FREQUENT = 1 << 20  # of the words and of the windows, at most so many are looked up by every task
-MOST_HELD = 1 << 22  # distinct keys that a task counts before it passes them on
+MOST_HELD = 1 << 21  # distinct keys that a task counts before it passes them on
 SUBTREES = 8 * (DEPTH - 1)  # windows that agree above these bits share the last two bytes
 
 COUNTS = "kind int, key long, learned long, others long"
@@ -231,6 +231,8 @@ def learned_windows(counts: DataFrame) -> DataFrame:
 class Lookup:
     """Values of a bounded number of keys, found for many keys at once."""
 
+    AT_ONCE = 1 << 17
+
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         self.shift = np.uint64(64 - max(1, int(2 * len(keys)).bit_length()))
         slot = self.slots(keys)
@@ -243,6 +245,13 @@ class Lookup:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Value of each key (0 if unknown), and the places of unknown keys."""
+        found, unknown = np.zeros(len(keys)), [np.zeros(0, np.int64)]
+        for k in range(0, len(keys), self.AT_ONCE):
+            found[k : k + self.AT_ONCE], places = self.find_some(keys[k : k + self.AT_ONCE])
+            unknown.append(places + k)
+        return found, np.concatenate(unknown)
+
+    def find_some(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found, unknown = np.zeros(len(keys)), []
         slot, open_ = self.slots(keys), np.arange(len(keys))
         at, end = self.starts[slot], self.starts[slot + 1]
