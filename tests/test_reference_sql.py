@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck_connection, mismatches
-from tillroll.plans import conform_sql, gold_sql, jobs, reviews_sql, rules_sql, sales_sql
+from tillroll.plans import behaviour_sql, conform_sql, gold_sql, jobs, reviews_sql, rules_sql, sales_sql
 
 # Jobs over the conformed layers, compared on sf0.01.
 CONFORMED = {
@@ -37,6 +37,8 @@ CONFORMED = {
     **{getattr(jobs, n): getattr(reviews_sql, f"{n.upper()}_SQL") for n in (
         "promised_ship_days_breaches", "order_size_distribution", "product_abc_classes",
         "unmatched_id_suggestions", "monthly_close_profit", "duplicate_customers")},
+    **{getattr(jobs, n): getattr(behaviour_sql, f"{n.upper()}_SQL") for n in (
+        "customer_buying_streaks", "open_orders_per_day", "repeat_purchase_price_change", "unusual_net_prices")},
 }
 
 # Jobs over the raw tables only; also compared on the odd tables (nulls, repeats).

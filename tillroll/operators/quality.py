@@ -103,16 +103,18 @@ def row_fingerprints(df: DataFrame, exclude: Sequence[str]) -> tuple[Column, Col
     return first, second
 
 
-def row_identity_failures(df: DataFrame, key: str, table_name: str = "table") -> DataFrame:
+def row_identity_failures(
+    df: DataFrame, key: str, table_name: str = "table", prints: Sequence[str] | None = None
+) -> DataFrame:
     """Lazy one-row report: a failure message when ``key`` is null or carries different rows.
 
     Exact re-deliveries of a row are allowed (they collapse under
     ``dropDuplicates()``); two *different* rows with one key are not.  Rows
     are compared through two independent 64-bit fingerprints, so the check
     shuffles three longs per row, pre-aggregated map-side, instead of whole
-    rows.
+    rows.  ``prints`` names the columns that hold them, if ``df`` has them.
     """
-    h1, h2 = row_fingerprints(df, exclude=[])
+    h1, h2 = map(F.col, prints) if prints else row_fingerprints(df, exclude=[])
     per_key = (
         df.select(F.col(key).alias("_key"), h1.alias("_h1"), h2.alias("_h2"))
         .groupBy("_key")

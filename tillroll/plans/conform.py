@@ -95,8 +95,8 @@ PRODUCTS = EntitySpec(
 )
 
 
-# Fingerprint of a row's delivered values, dropped once copies are collapsed.
-DELIVERED = "_delivered"
+# Two fingerprints of a row's delivered values, dropped once copies are collapsed.
+DELIVERED = ("_delivered_a", "_delivered_b")
 
 
 def typed_rows(raw: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -104,8 +104,7 @@ def typed_rows(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     df = normalize_columns(raw)
     if spec.collapse_copies:
         # Copies are told by what was delivered: two lines may differ only in text that converts to null.
-        prints = row_fingerprints(df, exclude=AUDIT_COLUMNS)
-        df = df.withColumn(DELIVERED, F.concat_ws("-", *prints))
+        df = df.withColumns(dict(zip(DELIVERED, row_fingerprints(df, exclude=AUDIT_COLUMNS), strict=True)))
     df = cast_columns(df, {c: t for c, t in spec.types.items() if c in df.columns})
     dates = [c for c in spec.dates if c in df.columns]
     if dates:
@@ -129,7 +128,7 @@ def finish_rows(df: DataFrame, spec: EntitySpec) -> DataFrame:
         df = df.withColumns({c: make() for c, make in spec.derived.items()})
     known = [c for c in spec.columns if c in df.columns]
     derived = list(spec.derived)
-    rest = [c for c in df.columns if c not in known and c not in derived and c != DELIVERED]
+    rest = [c for c in df.columns if c not in known and c not in derived and c not in DELIVERED]
     return df.select(*known, *derived, *rest)
 
 
@@ -138,8 +137,7 @@ def key_gate(typed: DataFrame, spec: EntitySpec) -> DataFrame | None:
     if not spec.key:
         return None
     if spec.collapse_copies:
-        business = typed.drop(*[c for c in AUDIT_COLUMNS if c in typed.columns])
-        return row_identity_failures(business, spec.key[0], spec.name)
+        return row_identity_failures(typed, spec.key[0], spec.name, prints=DELIVERED)
     return key_failures(typed, spec.key, spec.name)
 
 

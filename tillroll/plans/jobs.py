@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, columns, quality
-from tillroll.plans import audits, baskets, gold, models, refresh, reviews, rules, sales, sketches, star
+from tillroll.plans import audits, baskets, behaviour, erasure, gold, models, refresh, reviews, rules, sales, sketches, star
 from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -466,6 +466,29 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.duplicate_customers(Mart(spark, data_dir).customers)
 
 
+# --- behaviour and prices ----------------------------------------------------
+
+
+def customer_buying_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of months in which a customer ordered."""
+    return behaviour.customer_buying_streaks(Mart(spark, data_dir).orders)
+
+
+def open_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders taken but not yet shipped on each day, with their value."""
+    return behaviour.open_orders_per_day(Mart(spark, data_dir).orders)
+
+
+def repeat_purchase_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices changed, per product, for customers who bought it again."""
+    return behaviour.repeat_purchase_price_change(Mart(spark, data_dir).orders)
+
+
+def unusual_net_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose price after discount is far from the product's usual one."""
+    return behaviour.unusual_net_prices(Mart(spark, data_dir).orders)
+
+
 # --- approximate and sampled views ------------------------------------------
 
 
@@ -526,6 +549,15 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tables, then erase the customers whose id ends in 7 from them."""
+    mart, token = Mart(spark, data_dir), uuid.uuid4().hex[:10]
+    store = TableStore(spark, f"{TableStore.for_session(spark).location}_erasure_{token}", f"retail_erasure_{token}")
+    refresh.refresh(store, mart.raw_orders, mart.raw_customers, mart.raw_products)
+    requested = store.read("silver_customers").where("customer_id LIKE '%7'").select("customer_id")
+    return erasure.erase_customers(store, requested).drop("ingestion_time", "source_system")
+
+
 def table_round_trip(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the product list under a name twice and scan it back."""
     return refresh.table_round_trip(

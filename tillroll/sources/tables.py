@@ -33,6 +33,7 @@ class TableStore:
         self.location = location.rstrip("/")
         self.database = database
         self.fmt = fmt
+        self.made: dict[str, list[str]] = {}  # version folders that this store wrote, by table
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
@@ -51,37 +52,68 @@ class TableStore:
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or fully replace table ``name``; returns exactly the rows written.
 
-        Every write makes a new version folder and points the name at it only
-        when it is complete, so readers and writers of the same table do not
-        disturb each other.  Earlier versions stay until they are cleaned up.
+        Every write makes a new version folder, which counts once it is
+        complete, so readers and writers of the same table do not disturb each
+        other.  Earlier versions stay until :meth:`remove_earlier`.
         """
         folder = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.format(self.fmt).partitionBy(*partition_by).save(folder)
+        self.made.setdefault(name, []).append(folder)
         self._point(name, folder)
         return self.spark.read.format(self.fmt).load(folder)
 
     def _point(self, name: str, folder: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.fmt} LOCATION '{folder}'")
-        if self.spark.sql(f"DESCRIBE {self.qualified(name)}").where("col_name = '# Partition Information'").count():
+        """Let the catalog's table of this name show the version in ``folder``.
+
+        A table whose columns stay the same moves in one step, so SQL readers
+        find the old or the new version.  One that gets other columns or is
+        partitioned has to be registered anew.
+        """
+        table, new = self.qualified(name), self.spark.read.format(self.fmt).load(folder)
+        if self.exists(name):
+            described = {r["col_name"] for r in self.spark.sql(f"DESCRIBE {table}").collect()}
+            if self.spark.table(table).dtypes == new.dtypes and "# Partition Information" not in described:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                self.spark.catalog.refreshTable(table)
+                return
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {self.fmt} LOCATION '{folder}'")
+        if self.spark.sql(f"DESCRIBE {table}").where("col_name = '# Partition Information'").count():
             self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
 
+    def versions(self, name: str) -> list[str]:
+        """Folders of the complete versions of a table, oldest first."""
+        path, files = self._files(self.path(name))
+        folders = [v.getPath() for v in files.listStatus(path) if v.isDirectory()] if files.exists(path) else []
+        return sorted(v.toString() for v in folders if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
+
+    def _files(self, folder: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def latest(self, name: str) -> str:
         """Folder of the newest complete version of a table."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        versions = [v.getPath() for v in files.listStatus(path) if v.isDirectory()] if files.exists(path) else []
-        done = [v.toString() for v in versions if files.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
-        if not done:
+        versions = self.versions(name)
+        if not versions:
             raise FileNotFoundError(f"table {name} has no complete version under {self.path(name)}")
-        return max(done)
+        return versions[-1]
+
+    def remove_earlier(self, name: str) -> list[str]:
+        """Remove the versions before the newest one that this store wrote itself.
+
+        Queries that still read them fail, so call it when none do.  Returns the
+        earlier versions that other runs wrote; they stay.
+        """
+        newest = self.latest(name)
+        for folder in [f for f in self.made.get(name, []) if f.rsplit("/", 1)[1] != newest.rsplit("/", 1)[1]]:
+            path, files = self._files(folder)
+            files.delete(path, True)
+            self.made[name].remove(folder)
+        return [v for v in self.versions(name) if v != newest]
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
-        """Scan table ``name``, registering its newest version when the catalog lacks it."""
-        if not self.exists(name):
-            self._point(name, self.latest(name))
-        return self.spark.table(self.qualified(name))
+        """Scan the newest complete version of table ``name``, whoever is writing it."""
+        return self.spark.read.format(self.fmt).load(self.latest(name))

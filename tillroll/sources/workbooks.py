@@ -153,15 +153,15 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = N
     rows whose cells are all empty are skipped.  Columns are matched by
     header name, so workbooks may order them differently.  ``columns`` fixes
     the output columns; by default they are taken from the headers, which
-    must then agree across files.  All columns are text.
+    must then name the same columns in all files.  All columns are text.
     """
     if columns is None:
         headers = workbook_headers(spark, path)
         if not headers:
             raise ValueError(f"no workbook found under {path}")
-        if len({tuple(h) for h in headers}) > 1:
+        if len({tuple(sorted(h)) for h in headers}) > 1:
             raise ValueError(f"workbooks under {path} have different headers: {headers}")
-        columns = headers[0]
+        columns = min(headers)  # the same choice in every run
     wanted = list(columns)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in wanted])
 
