@@ -355,6 +355,8 @@ def similar_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         level = stored(with_marks(members.join(rest, "node"), marks).mapInArrow(deeper_batches, "node long, rep long"), "deeper-nodes")
         small, large = sized_nodes(level)
         nodes = nodes.unionByName(small)
+        if large.isEmpty():
+            break
     links = links_within(with_marks(nodes, with_labels(marks.drop("component"), labels)), docs, percent)
     return links.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
 
