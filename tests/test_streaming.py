@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tillroll.plans import conform, gold, star
+from tillroll.sources.deliveries import DeliveredTables
 from tillroll.streaming import jobs as stream
 from tillroll.streaming.sources import ORDER_FEED_COLUMNS, order_file_stream, table_stream
 
@@ -88,18 +89,32 @@ def test_upsert_keeps_latest_and_reapplying_changes_nothing(spark, tmp_path):
     assert {r.Row_ID: r.Price for r in target.current().collect()} == {1: 2.0, 2: 10.0}
 
 
-def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path):
-    table = stream.KeyedTable(spark, str(tmp_path / "table"), range_keys=10)
+def test_merge_survives_stops_and_repeats(spark, tmp_path):
+    table = stream.KeyedTable(spark, str(tmp_path / "table"))
     batch = lambda *rows: spark.createDataFrame(rows, "Row_ID long, Price double, source_file string")
     table.merge(batch((1, 1.0, "a"), (2, 1.0, "a"), (15, 1.0, "a"), (None, 1.0, "a")), 0)
+    # A run that stops before the batch is recorded leaves rows that do not count.
+    record, table.tables.record = table.tables.record, lambda *_: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.merge(batch((15, 7.0, "b"), (99, 7.0, "b")), 1)
+    table.tables.record = record
+    assert {r.Row_ID: r.Price for r in table.current().collect()} == {1: 1.0, 2: 1.0, None: 1.0, 15: 1.0}
     table.merge(batch((15, 2.0, "b"), (27, 2.0, "b")), 1)
     # The same batch once more, as after a restart, and an older delivery.
     table.merge(batch((15, 9.0, "b")), 1)
     table.merge(batch((27, 9.0, "a")), 2)
-    written = {(r.batch_id, r.range) for r in table.log().where("range is not null").collect()}
-    assert written == {(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)}
     assert {r.Row_ID: r.Price for r in table.current().collect()} == {1: 1.0, 2: 1.0, None: 1.0, 15: 2.0, 27: 2.0}
-    assert {r.delivery for r in table.log().where("delivery is not null").collect()} == {"a", "b"}
+    assert list(table.tables.recorded()) == ["0", "1", "2"]
+
+
+def test_streams_append_to_catalog_tables(spark, tmp_path):
+    watch = tmp_path / "in"
+    spark.sql("CREATE DATABASE IF NOT EXISTS stream_tables")
+    for i in (1, 2):
+        deliver(watch, [order(i, f"orders/2023/01/0{i}/a.json")])
+        stream.append_to_table(stream.landed_orders(order_file_stream(spark, str(watch))), "stream_tables.bronze_orders",
+                               str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
+        assert spark.sql("SELECT count(*) FROM stream_tables.bronze_orders").first()[0] == i
 
 
 def test_running_profit_by_year_equals_batch(spark, tmp_path):
@@ -114,9 +129,10 @@ def test_running_profit_by_year_equals_batch(spark, tmp_path):
     landed = table_stream(spark, bronze, spark.read.parquet(bronze).schema)
     stream.append_to_folder(stream.conform_order_stream(landed), silver, str(tmp_path / "c2"))
     conformed = table_stream(spark, silver, spark.read.parquet(silver).schema)
-    stream.replace_table_each_batch(stream.profit_by_year_stream(conformed, customers, products), result,
-                                    str(tmp_path / "c3"))
-    got = {r.year: r.total_profit for r in spark.read.parquet(result).collect()}
+    results = DeliveredTables(spark, result)
+    stream.store_result_each_batch(stream.profit_by_year_stream(conformed, customers, products), results, "profit",
+                                   str(tmp_path / "c3"))
+    got = {r.year: r.total_profit for r in results.read("profit", newest=True).collect()}
     batch = gold.profit_by_year(gold.profit_summary(star.order_details(
         conform.conform_orders(spark.read.parquet(bronze)), customers, products)))
     assert got == {r.year: r.total_profit for r in batch.collect()} == {2023: 2.02, 2024: 2.0, None: -1.0}

@@ -5,6 +5,7 @@ from tillroll.sources.json_files import ORDERS_JSON_SCHEMA, read_json_documents
 from tillroll.sources.csv_files import read_quoted_csv
 from tillroll.sources.workbooks import read_workbooks
 from tillroll.sources.tables import TableStore
+from tillroll.sources.deliveries import DeliveredTables
 
 __all__ = [
     "RAW_TABLES",
@@ -14,4 +15,5 @@ __all__ = [
     "read_quoted_csv",
     "read_workbooks",
     "TableStore",
+    "DeliveredTables",
 ]
