@@ -36,7 +36,8 @@ CONFORMED = {
         "customer_first_purchase_category")},
     **{getattr(jobs, n): getattr(reviews_sql, f"{n.upper()}_SQL") for n in (
         "promised_ship_days_breaches", "order_size_distribution", "product_abc_classes",
-        "unmatched_id_suggestions", "monthly_close_profit", "duplicate_customers")},
+        "unmatched_id_suggestions", "monthly_close_profit", "duplicate_customers",
+        "revenue_change_drivers")},
     **{getattr(jobs, n): getattr(behaviour_sql, f"{n.upper()}_SQL") for n in (
         "customer_buying_streaks", "open_orders_per_day", "repeat_purchase_price_change", "unusual_net_prices")},
 }

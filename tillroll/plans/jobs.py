@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, columns, quality
-from tillroll.plans import audits, baskets, behaviour, erasure, gold, models, refresh, reviews, rules, sales, sketches, star
+from tillroll.plans import audits, baskets, behaviour, erasure, gold, models, refresh, reviews, rules, sales, similar_names, sketches, star
 from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -373,6 +373,21 @@ def returning_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.returning_customers_by_year(Mart(spark, data_dir).orders)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly revenue change by prices, volumes, new and dropped products."""
+    return reviews.revenue_change_drivers(Mart(spark, data_dir).details_no_fanout)
+
+
+def misspelt_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customers of one state whose names are one or two edits apart."""
+    return similar_names.misspelt_customers(Mart(spark, data_dir).customers)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sub-categories that many customers buy one after another."""
+    return behaviour.purchase_sequences(Mart(spark, data_dir).product_details)
+
+
 # --- audits -----------------------------------------------------------------
 
 

@@ -176,3 +176,33 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     sized = lookup_join(groups, sizes, "component", lambda: hot_keys(groups, "component"), spread=["id"])
     return sized.select(F.col("id").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
+
+
+def revenue_change_drivers(details: DataFrame) -> DataFrame:
+    """Each category's revenue change from the year before, split into four causes.
+
+    Products sold in one of the two years only count as new or dropped.  For
+    the others, more units at the old unit revenue are the volume effect, and
+    the rest is the price effect.  ``details`` holds every line once; lines
+    without a year or amount do not count.  A year has rows only if the year
+    before occurs in the data too.
+    """
+    sold = details.where(F.col("year").isNotNull() & F.col("total_amount").isNotNull()).groupBy(
+        "category", "product_id", "year"
+    ).agg(F.sum(cents("total_amount")).alias("revenue"), F.sum("quantity").alias("units"))
+    # One row per product and year from here on: each counts for its own year and for the next.
+    before = sold.select("category", "product_id", (F.col("year") + 1).alias("year"),
+                         F.col("revenue").alias("old_revenue"), F.col("units").alias("old_units"))
+    years = sold.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year")
+    both = sold.join(before, ["category", "product_id", "year"], "full").join(F.broadcast(compared), "year", "left_semi")
+    new, old = F.col("revenue"), F.col("old_revenue")
+    volume = (F.col("units") - F.col("old_units")) * old / F.col("old_units")
+    amount_of = lambda value: F.coalesce(F.sum(value), F.lit(0)) / F.lit(100.0)
+    return both.groupBy("category", "year").agg(
+        amount_of(F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).alias("revenue_change"),
+        amount_of(F.when(old.isNull(), new)).alias("new_products"),
+        amount_of(F.when(new.isNull(), -old)).alias("dropped_products"),
+        amount_of(volume).alias("volume_effect"),
+        amount_of(new - old - volume).alias("price_effect"),
+    )

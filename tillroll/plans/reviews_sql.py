@@ -4,7 +4,9 @@ from tillroll.plans.conform_sql import (
     CONFORMED_CUSTOMERS_CTE,
     CONFORMED_ORDERS_CTE,
     CONFORMED_PRODUCTS_CTE,
+    LEAST_LISTING_CTE,
     MART_CTES,
+    ORDER_DETAILS_NO_FANOUT_CTE,
     round2,
     sum2,
     with_ctes,
@@ -85,6 +87,7 @@ _DELIVERED = "strftime(TRY_STRPTIME(regexp_extract({x}, '^orders/([0-9]{{4}}/[0-
 
 MONTHLY_CLOSE_PROFIT_SQL = with_ctes(
     MART_CTES,
+    ORDER_DETAILS_NO_FANOUT_CTE,
     f"""
 closes AS (SELECT DISTINCT {_DELIVERED.format(x='source_file')} AS close_month FROM order_feed),
 lines AS (
@@ -126,3 +129,26 @@ reached AS (
 SELECT id AS customer_id, MIN(other) AS group_id, COUNT(DISTINCT other) AS group_size
 FROM reached GROUP BY id""",
 ).replace("WITH ", "WITH RECURSIVE ", 1)
+
+REVENUE_CHANGE_DRIVERS_SQL = with_ctes(
+    CONFORMED_ORDERS_CTE, CONFORMED_CUSTOMERS_CTE, CONFORMED_PRODUCTS_CTE, LEAST_LISTING_CTE, ORDER_DETAILS_NO_FANOUT_CTE,
+    f"""
+sold AS (
+  SELECT category, product_id, year, SUM({round2('total_amount')}) AS revenue, SUM(quantity) AS units
+  FROM order_details_no_fanout WHERE year IS NOT NULL AND total_amount IS NOT NULL GROUP BY ALL
+),
+compared AS (
+  SELECT coalesce(n.category, o.category) AS category, coalesce(n.year, o.year + 1) AS year,
+         n.revenue AS new, o.revenue AS old, n.units AS new_units, o.units AS old_units
+  FROM sold n FULL JOIN sold o ON n.category = o.category AND n.product_id = o.product_id AND n.year = o.year + 1
+)""",
+    select="""
+SELECT category, year, coalesce(SUM(new), 0) - coalesce(SUM(old), 0) AS revenue_change,
+       coalesce(SUM(new) FILTER (WHERE old IS NULL), 0) AS new_products,
+       -coalesce(SUM(old) FILTER (WHERE new IS NULL), 0) AS dropped_products,
+       coalesce(SUM((new_units - old_units) * (old / old_units)), 0) AS volume_effect,
+       coalesce(SUM((new / new_units - old / old_units) * new_units), 0) AS price_effect
+FROM compared
+WHERE year IN (SELECT year FROM sold) AND year - 1 IN (SELECT year FROM sold)
+GROUP BY ALL""",
+)
