@@ -31,32 +31,40 @@ IP = re.compile(r"[0-9]+((?:\.[0-9]+){3})?")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Looser candidates of the other kinds.
+# Given names that are common in the languages of the corpus.
+GIVEN_NAMES = (
+    "Anna Maria Peter Paul Thomas Michael John James Robert Mary Linda David Susan Karen Hans Klaus Ursula Petra Jean "
+    "Pierre Marie Claire Jacques Sophie Carlos José Juan Carmen Ana Luis Elena Pedro Lucia"
+).split()
+GIVEN = "|".join(GIVEN_NAMES)
+TITLE = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame"
+SURNAME = r"[A-ZÀ-ÖØ-Þ][\w'’-]+"
+
+# Looser candidates of the other kinds.  A name starts with a title or with up
+# to four given names.
 LOOSE = {
     "number": re.compile(
         r"(?<![0-9A-Za-z.+-])(?:\(?[0-9]{3,5}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|"
         r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}|[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2})(?![0-9A-Za-z-])"
     ),
-    "name": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame)\.? [A-Z]\w+(?: [A-Z]\w+)?"),
+    "name": re.compile(rf"\b(?:(?:{TITLE})\.? {SURNAME}(?: {SURNAME})?|(?:{GIVEN})(?:[ -](?:{GIVEN})){{0,3}} {SURNAME})"),
 }
 KINDS = (*BASE, *LOOSE)
 
 # Texts without any of these hold no span of any kind.
-ANYTHING = r"@|[0-9][0-9 ()./-]{5}|[A-Z]{2}[0-9]{2}|\b(Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame)\b"
+ANYTHING = rf"@|[0-9][0-9 ()./-]{{5}}|[A-Z]{{2}}[0-9]{{2}}|({TITLE})\.? |({GIVEN})[ -]"
 
-# Given names that are common in the languages of the corpus.
-GIVEN_NAMES = frozenset((
-    "Anna Maria Peter Paul Thomas Michael John James Robert Mary Linda David Susan Karen Hans Klaus Ursula Petra Jean "
-    "Pierre Marie Claire Jacques Sophie Carlos José Juan Carmen Ana Luis Elena Pedro Lucia"
-).split())
 CONTEXT = re.compile(
     r"(?i)\b(?:phone|tel|call|mobile|fax|contact|e-?mail|mail|write|ssn|social|iban|account|born|birth|card|visa|name|patient|"
     r"telefon|konto|geboren|adresse|téléphone|compte|né|née|nacido|cuenta|teléfono)\b[^\n]{0,25}$"
 )
 TECHNICAL = re.compile(r"(?i)(?:\b(?:version|build|isbn|order|item|page|no|nr|fig|table|id|sku|rfc)\b[.:# ]*|[/=#_$€£])$")
 
+TITLED = re.compile(rf"(?:{TITLE})\b")
+
 ABSTAIN, NO, YES = 0, 1, 2
 LABELERS = 4
+SHAPES = 3  # yes-or-no features of a span itself
 
 SPAN = "struct<start: int, place: int, kind: string, end: int>"
 FOUND = f"row_id long, spans array<{SPAN}>, codes array<int>"
@@ -88,28 +96,31 @@ def base_spans(text: str) -> Iterator[tuple[int, int, str, int]]:
             yield m.start(), 3, "phone", m.end()
 
 
-def votes(text: str, start: int, end: int, matched: bool) -> int:
-    """The labelers' votes on a span, packed into one number.
+def span_code(text: str, start: int, place: int, kind: str, end: int) -> int:
+    """What is known of a span, packed into one number: votes, shape and kind.
 
-    A pattern labeler (a fixed pattern fits), a gazetteer of given names, a
-    labeler of words before the span and one of technical surroundings.
+    The labelers are a pattern (a fixed one, or a title before a name), a
+    gazetteer of given names, the words before the span and its technical
+    surroundings.  Names in running text need no announcement, so the third
+    does not vote against them.
     """
     before, span = text[max(0, start - 40) : start], text[start:end]
-    names = any(word in GIVEN_NAMES for word in re.findall(r"\w+", f"{before[-20:]} {span}"))
+    words = re.findall(r"\w+", span)
     each = (
-        YES if matched else ABSTAIN,
-        YES if names else ABSTAIN,
-        YES if CONTEXT.search(before) else NO,
+        YES if place < len(BASE) or TITLED.match(span) else ABSTAIN,
+        YES if any(word in GIVEN_NAMES for word in [*re.findall(r"\w+", before[-20:]), *words]) else ABSTAIN,
+        YES if CONTEXT.search(before) else ABSTAIN if kind == "name" else NO,
         NO if TECHNICAL.search(before) or text[end : end + 1] in ("/", "_", "=", "%") else YES,
     )
-    return sum(v * 3**k for k, v in enumerate(each))
+    shape = (len(words) > 2, len(span) > 12, any(map(str.isalpha, span)) and any(map(str.isdigit, span)))
+    votes = sum(v * 3**k for k, v in enumerate(each))
+    return votes + 3**LABELERS * (sum(yes << k for k, yes in enumerate(shape)) + (place << SHAPES))
 
 
 def spans_of(text: str) -> tuple[list[tuple[int, int, str, int]], list[int]]:
-    """Candidate spans of a text in order, and a code of votes and kind for each."""
-    base = sorted(base_spans(text))
-    spans, codes = list(base), [votes(text, s, e, True) + 3**LABELERS * p for s, p, _, e in base]
-    taken = sorted((s, e) for s, _, _, e in base)
+    """Candidate spans of a text in order, and what is known of each as a code."""
+    spans = sorted(base_spans(text))
+    taken = sorted((s, e) for s, _, _, e in spans)
     for place, (kind, pattern) in enumerate(LOOSE.items(), len(BASE)):
         k = 0
         for m in pattern.finditer(text):
@@ -117,9 +128,8 @@ def spans_of(text: str) -> tuple[list[tuple[int, int, str, int]], list[int]]:
                 k += 1
             if k == len(taken) or taken[k][0] >= m.end():
                 spans.append((m.start(), place, kind, m.end()))
-                codes.append(votes(text, m.start(), m.end(), False) + 3**LABELERS * place)
-    order = sorted(range(len(spans)), key=spans.__getitem__)
-    return [spans[k] for k in order], [codes[k] for k in order]
+    spans.sort()
+    return spans, [span_code(text, *span) for span in spans]
 
 
 def find_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,18 +171,20 @@ def true_rates(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np
 def accepted_codes(counted: dict[int, int], rounds: int = 300) -> list[int]:
     """Codes that the final span classifier takes for personal data.
 
-    A logistic regression on votes and kind, fitted to the probabilities of the
-    vote patterns.  A span needs the yes of a labeler that looks for personal
-    data, not only harmless surroundings.  There are at most
-    3**LABELERS * len(KINDS) codes.
+    A logistic regression on votes, shape and kind, fitted to the probabilities
+    of the vote patterns.  A span needs the yes of a labeler that looks for
+    personal data, not only harmless surroundings.  There are at most
+    3**LABELERS * 2**SHAPES * len(KINDS) codes, whatever the size of the corpus.
     """
     if not counted:
         return []
     codes, counts = np.array(list(counted)), np.array(list(counted.values()), float)
     patterns = codes[:, None] // 3 ** np.arange(LABELERS) % 3
+    shapes = codes[:, None] // 3**LABELERS >> np.arange(SHAPES) & 1
+    kinds = codes // 3**LABELERS >> SHAPES
     goal = true_rates(patterns, counts)
     x = np.concatenate([
-        np.ones((len(codes), 1)), patterns == YES, patterns == NO, (codes // 3**LABELERS)[:, None] == np.arange(len(KINDS)),
+        np.ones((len(codes), 1)), patterns == YES, patterns == NO, shapes, kinds[:, None] == np.arange(len(KINDS)),
     ], axis=1).astype(float)
     weight, w = counts / counts.sum(), np.zeros(x.shape[1])
     for _ in range(rounds):
@@ -191,11 +203,12 @@ def find_personal_data(docs: DataFrame, row_id: str = "doc_id") -> DataFrame:
     Returns ``row_id`` and ``spans``: structs ``start``, ``place`` (of the kind
     in ``KINDS``), ``kind`` and ``end`` in code points, sorted, ``end``
     exclusive.  Spans of the fixed patterns always stay; the others are those
-    that the classifier accepts.  Null and empty texts have no spans.
+    that the classifier accepts.  Null and empty texts have no spans, and equal
+    rows get equal ones.  An empty table gives an empty result.
     """
     narrow = docs.select(F.col(row_id).cast("long").alias("row_id"), "text")
     found = stored(narrow.mapInArrow(find_batches, FOUND), "spans")
-    # One count per code: a few hundred at most, whatever the number of texts.
+    # One count per code, of which there is a fixed number.
     counts = found.select(F.explode("codes").alias("code")).groupBy("code").count().collect()
     accepted = F.array(*[F.lit(c) for c in accepted_codes({r["code"]: r["count"] for r in counts})]).cast("array<int>")
     stays = lambda s, i: (s["place"] < len(BASE)) | F.array_contains(accepted, F.get("codes", i))
