@@ -37,6 +37,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
+def suffix_of(host: Column) -> Column:
+    """What follows the last dot of a host."""
+    return F.substring_index(host, ".", -1)
+
+
 def entropy(text: Column) -> Column:
     """Shannon entropy of a text's characters, in bits."""
     share = lambda c: (F.length(text) - F.length(F.replace(text, c, F.lit("")))) / F.length(text)
@@ -58,28 +63,31 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "host_entropy": entropy(F.col("host")),
         "path_entropy": entropy(F.col("path")),
         "parameters": count(url, r"[?&][^=&#]+="),
-        "suffix": F.substring_index("host", ".", -1),
+        "suffix": suffix_of(F.col("host")),
     })
 
 
 def train_url_model(labelled: DataFrame, most: int = TRAINING_ROWS) -> tuple[PipelineModel, DataFrame] | None:
     """Fit boosted trees on labelled addresses (``url``, ``bad`` 0 or 1).
 
-    At most ``most`` distinct addresses, drawn by hash, are used.  Returns the
-    trees and the rate of bad addresses per host suffix, smoothed towards the
-    overall rate; None if the labels do not hold both kinds.
+    The trees see at most ``most`` distinct addresses, drawn by hash.  The rate
+    of bad addresses per host suffix, smoothed towards the overall rate, counts
+    all of them.  Returns the trees and these rates; None if the addresses drawn
+    are all good or all bad.
     """
-    drawn = labelled.where("url is not null and bad is not null").groupBy("url").agg(F.max("bad").cast("double").alias("bad"))
-    drawn = stored(drawn.orderBy(F.xxhash64("url"), "url").limit(most), "labelled-urls")
-    overall = drawn.agg(F.min("bad"), F.max("bad"), F.avg("bad")).first()
-    if overall[0] == overall[1]:
+    known = labelled.where("url is not null and bad is not null").groupBy("url").agg(F.max("bad").cast("double").alias("bad"))
+    known = stored(known.withColumn("suffix", suffix_of(host_of(F.col("url")))), "labelled-urls")
+    drawn = stored(known.orderBy(F.xxhash64("url"), "url").limit(most).drop("suffix"), "drawn-urls")
+    kinds = drawn.agg(F.min("bad"), F.max("bad")).first()
+    if kinds[0] == kinds[1]:
         return None
+    overall = known.agg(F.avg("bad")).first()[0]
+    rate = (F.sum("bad") + PRIOR * overall) / (F.count("*") + PRIOR)
+    suffixes = stored(known.groupBy("suffix").agg(rate.alias("suffix_rate")), "suffixes")
     rows = lexical_features(drawn.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}))
-    rate = (F.sum("bad") + PRIOR * overall[2]) / (F.count("*") + PRIOR)
-    suffixes = stored(rows.groupBy("suffix").agg(rate.alias("suffix_rate")), "suffixes")
     trees = GBTClassifier(labelCol="bad", maxIter=10, maxDepth=3, stepSize=0.3, seed=1)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(suffixes, "suffix")).select("features", "bad")
-    return trees.fit(rows.coalesce(1)), suffixes.withColumn("overall", F.lit(overall[2]))
+    return trees.fit(rows.coalesce(1)), suffixes.withColumn("overall", F.lit(overall))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame) -> DataFrame:
@@ -93,6 +101,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame) ->
 
     Null addresses and those without ``://`` have an empty host and path.  If
     ``labelled`` lacks good or bad addresses the model allows everything.
+    Repeated rows are judged alike, and an empty table gives an empty result.
     """
     urls = pages.select("page_id", "url").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
 
