@@ -127,6 +127,20 @@ def needed_reach(entries: DataFrame, asking: DataFrame, places: DataFrame, k: in
     return int(apart.agg(F.percentile("apart", COVERED)).first()[0] or 0)
 
 
+def in_parts(blocks: DataFrame, visits: DataFrame) -> DataFrame:
+    """Vectors and queries of every block that queries visit, with ``cell`` naming a part.
+
+    A part holds a whole block but only about ``BLOCK`` of its queries, so a
+    block near many queries is compared in several tasks.
+    """
+    parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part = lambda number: (F.shiftleft("cell", 20) + number).alias("cell")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    compared = blocks.join(parts, "cell").select("cell", "vec_id", "asks", every)
+    asking = visits.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    return compared.unionByName(asking.drop("parts")).select(part(F.col("part")), "vec_id", "asks")
+
+
 def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 20, seed: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every asked row.
 
@@ -156,7 +170,7 @@ def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 20, seed: int =
 
     places = curve_places(entries, seed)
     reach = needed_reach(entries, asking, places, k + 1)
-    cell = lambda block: F.shiftleft(F.col("curve").cast("long"), 48) + block
+    cell = lambda block: F.shiftleft(F.col("curve").cast("long"), 36) + block
     last = F.floor(F.lit(max(0, entries.count() - 1)) / BLOCK)
     blocks = places.select(cell(F.floor(F.col("place") / BLOCK)).alias("cell"), "vec_id", F.lit(False).alias("asks"))
     near = F.sequence(
@@ -165,7 +179,7 @@ def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 20, seed: int =
     visits = places.join(asking.select("vec_id"), "vec_id").select("curve", "vec_id", F.explode(near).alias("block")).select(
         cell(F.col("block")).alias("cell"), "vec_id", F.lit(True).alias("asks")
     )
-    rows = blocks.unionByName(visits).join(entries, "vec_id")
+    rows = in_parts(blocks, visits).join(entries, "vec_id")
     found = merged(by_group(rows, "cell", partial(compare_blocks, k=k + 1), FOUND), k + 1)
 
     others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
