@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import hot_keys, lookup_join
 from tillroll.plans.refresh import PUBLISHED_TABLES
+from tillroll.plans.rollback import log_refresh
 from tillroll.session import stored
 from tillroll.sources.tables import TableStore
 
@@ -47,6 +48,8 @@ def erase_customers(store: TableStore, requested: DataFrame) -> DataFrame:
         if "customer_id" in table.columns and set(PERSONAL_COLUMNS) & set(table.columns):
             store.write(without_personal_data(table, requested), name)
             remaining += store.remove_earlier(name)
+    # No later undoing of a refresh may bring erased data back.
+    log_refresh(store, {name: store.latest(name) for name in PUBLISHED_TABLES}, can_be_undone=False)
     if remaining:
         raise EarlierCopiesError(f"delete these earlier versions, which still hold erased data: {remaining}")
     return store.read("silver_customers")
