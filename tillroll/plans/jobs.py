@@ -9,12 +9,13 @@ publish a table write it through a :class:`tillroll.sources.TableStore`
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, columns, quality
-from tillroll.plans import audits, baskets, behaviour, erasure, gold, models, refresh, reviews, rules, sales, similar_names, sketches, star
+from tillroll.plans import audits, baskets, behaviour, erasure, gold, models, recommend, refresh, reviews, rules, sales, similar_names, sketches, star
 from tillroll.plans.contracts import RAW_CONTRACTS, RAW_KEYS
 from tillroll.plans.mart import Mart
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -388,6 +389,11 @@ def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.purchase_sequences(Mart(spark, data_dir).product_details)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer, learned from the lines before July 2024."""
+    return recommend.product_recommendations(Mart(spark, data_dir).orders, dt.date(2024, 7, 1))
+
+
 # --- audits -----------------------------------------------------------------
 
 
