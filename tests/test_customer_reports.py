@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 
@@ -77,6 +78,13 @@ def test_near_names_equal_a_comparison_of_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 100
 
 
+def test_keys_of_names_are_never_broadcast(spark):
+    rows = [("C1", "anna", "Ohio"), ("C2", "ana", "Ohio")]
+    found = similar_names.misspelt_customers(spark.createDataFrame(rows, "customer_id string, customer_name string, state string"))
+    joins = re.findall(r"(\w+Join) \[([^]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert {kind for kind, columns in joins if "key#" in columns} == {"SortMergeJoin"}
+
+
 def _follows(days: dict, items: tuple) -> bool:
     day = dt.date.min
     for item in items:
