@@ -116,3 +116,11 @@ def test_purchase_sequences_equal_a_search_of_all_sequences(spark):
     assert max(r.length for r in found) in (3, 4, 5) and all(r.support == r.customers / len(histories) for r in found)
     nothing = spark.createDataFrame([], "customer_id string, order_date date, sub_category string")
     assert behaviour.purchase_sequences(nothing).collect() == []
+
+
+def test_next_purchases_take_one_row_per_customer(spark):
+    day = lambda n: dt.date(2023, 1, n)
+    days = [("a", 1, day(1)), ("a", 2, day(5)), ("a", 1, day(5)), ("a", 1, day(9)), ("b", 2, day(2))]
+    rows = behaviour._purchases_after_each_day(spark.createDataFrame(days, "customer_id string, item long, day date")).collect()
+    found = sorted([sorted(tuple(p) for p in purchases) for purchases in r["next"]] for r in rows)
+    assert found == [[[(1, 1), (2, 2)], [(1, 2), (2, 2)], [(1, 3)], []], [[(2, 1)], []]]
