@@ -182,6 +182,30 @@ def test_conform_stream_collapses_many_exact_copies(spark, tmp_path):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_conform_stream_remembers_rows_by_groups(spark, tmp_path):
+    watch = tmp_path / "in"
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    calls = spark.sparkContext.accumulator(0)
+    keep = stream._keep_first_versions
+
+    def counted(*args):
+        calls.add(1)
+        yield from keep(*args)
+
+    stream._keep_first_versions = counted
+    try:
+        for day, ids in (("05", range(6000)), ("06", range(3000, 9000))):  # half of the rows come again
+            deliver(watch, [order(i, "orders/2023/01/05/a.json") | {"source_file": "a"} for i in ids])
+            (watch / "a").rename(watch / f"{day}.json")
+            stream.append_to_folder(stream.landed_orders(order_file_stream(spark, str(watch))), bronze, str(tmp_path / "c1"))
+            landed = table_stream(spark, bronze, spark.read.parquet(bronze).schema)
+            stream.append_to_folder(stream.conform_order_stream(landed), silver, str(tmp_path / "c2"))
+    finally:
+        stream._keep_first_versions = keep
+    assert sorted(r.row_id for r in spark.read.parquet(silver).collect()) == list(range(9000))
+    assert 0 < calls.value <= 2 * stream._ROW_GROUPS
+
+
 def test_daily_sales_close_days_after_the_lateness_allowance(spark, tmp_path):
     watch, out, ckpt = tmp_path / "in", str(tmp_path / "daily"), str(tmp_path / "ckpt")
     first = [order(i, f"orders/2023/01/{i:02d}/a.json", date=f"2023-01-{i:02d}", price=10.0) for i in range(1, 21)]
