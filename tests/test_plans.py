@@ -1,6 +1,6 @@
 """Plan shape: pushdown, pruning and no Python on executors in the SQL path."""
 
-from tillroll.plans import jobs
+from tillroll.plans import conform, jobs
 from tillroll.plans.mart import Mart
 
 
@@ -37,6 +37,15 @@ def test_conformed_orders_shuffle_once_for_copies(spark, sf001):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+def test_order_lines_are_dealt_before_copies_are_compared(spark, sf001):
+    mart = Mart(spark, sf001)
+    gate = conform.key_gate(conform.typed_rows(mart.raw_orders, conform.ORDERS), conform.ORDERS)
+    for lines in (mart.orders, gate):
+        plan = _plan(lines)
+        assert "REPARTITION_BY_COL" in plan
+        assert "HashAggregate" not in plan[plan.index("REPARTITION_BY_COL"):]
+
+
 def test_star_join_salts_hot_customers_when_dimensions_do_not_broadcast(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
