@@ -46,6 +46,10 @@ def test_order_lines_are_dealt_before_copies_are_compared(spark, sf001):
         assert "HashAggregate" not in plan[plan.index("REPARTITION_BY_COL"):]
 
 
+def test_reconciliation_conforms_order_lines_once(spark, sf001):
+    assert "order_feed" not in _plan(jobs.profit_reconciliation(spark, sf001))
+
+
 def test_star_join_salts_hot_customers_when_dimensions_do_not_broadcast(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
