@@ -7,7 +7,7 @@ import pytest
 from tillroll.plans import conform, gold, star
 from tillroll.sources.deliveries import DeliveredTables
 from tillroll.streaming import jobs as stream
-from tillroll.streaming.sources import ORDER_FEED_COLUMNS, order_file_stream, table_stream
+from tillroll.streaming.sources import LISTING_TASKS, ORDER_FEED_COLUMNS, order_file_stream, table_stream
 
 
 def order(row_id, source, price=10.0, qty="1", profit=1.25, order_id="O1", customer="C1",
@@ -41,6 +41,19 @@ def test_landing_resumes_without_loss_or_repeats(spark, tmp_path):
     assert set(r.source_system for r in landed.collect()) == {"orders"}
 
 
+def test_few_tasks_list_delivered_files(spark, tmp_path):
+    before = spark.conf.get(LISTING_TASKS, None)
+    try:
+        spark.conf.unset(LISTING_TASKS)
+        order_file_stream(spark, str(tmp_path))
+        assert spark.conf.get(LISTING_TASKS) == "64"
+        spark.conf.set(LISTING_TASKS, "9")
+        order_file_stream(spark, str(tmp_path))
+        assert spark.conf.get(LISTING_TASKS) == "9"
+    finally:
+        spark.conf.set(LISTING_TASKS, before) if before else spark.conf.unset(LISTING_TASKS)
+
+
 def test_first_delivery_wins_across_batches(spark, tmp_path):
     watch, ckpt = tmp_path / "in", str(tmp_path / "ckpt")
     first = stream.KeyedTable(spark, str(tmp_path / "first"), keep="first")
