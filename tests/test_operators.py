@@ -78,6 +78,14 @@ def test_dedupe_by_key_keeps_one_row_per_key(spark):
         dedupe_by_key(df, [])
 
 
+def test_dedupe_by_key_deals_rows_before_comparing_them(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "`k.id` long, v string")
+    out = dedupe_by_key(df, ["k.id"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")  # later lines run earlier
+    assert sorted(r["k.id"] for r in out.collect()) == [1, 2]
+
+
 def test_key_profile_cases(spark):
     unique = spark.createDataFrame([(1, "a"), (2, "b")], "id int, n string")
     row = key_profile(unique, ["id"], "t").first()
