@@ -105,3 +105,14 @@ def test_quarantine_emits_every_extra_copy_in_chunks(spark):
     out = audits.quarantine_orders(raw, copy_chunk=3)
     got = Counter((r.Row_ID, r.reason) for r in out.collect())
     assert got == {(1, "repeated"): 9, (2, "repeated"): 1}
+
+
+def test_copies_are_counted_after_rows_are_dealt_by_id(spark):
+    from tillroll.plans import audits
+
+    texts = ("Order_ID", "Customer_ID", "Product_ID", "Quantity", "source_file")
+    raw = spark.createDataFrame([], ", ".join(["Row_ID long", "Price double", *(f"{c} string" for c in texts)]))
+    raw = raw.union(spark.range(9).selectExpr("id", "1D", *["'1'"] * len(texts)))
+    for report in (audits.quarantine_orders(raw), audits.redelivered_rows_report(raw)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Aggregate") < plan.rindex("Exchange")  # later lines run earlier

@@ -1,8 +1,8 @@
 """Data-quality audits: what conforming drops, changes or multiplies.
 
-Repeated rows are counted by grouping on all columns, which collapses exact
-copies map-side, so a row delivered many times costs one record per map task
-in the shuffle however many copies there are.
+Repeated rows are counted by grouping on all columns.  Few rows are copies, so
+rows are dealt by Row_ID first: the memory of a task is that of its share of the
+lines, not that of the files it reads.
 """
 
 from __future__ import annotations
@@ -29,6 +29,15 @@ QUARANTINE_COLUMNS = ("Row_ID", "Order_ID", "Customer_ID", "Product_ID", "Quanti
 COPY_CHUNK = 100_000
 
 
+def _copies(raw: DataFrame) -> DataFrame:
+    """Each different row once, with its number of ``_copies``.
+
+    Copies share their Row_ID.  Rows are dealt by it before they are counted, so
+    a task that reads a large file holds no table of its rows.
+    """
+    return raw.repartition("Row_ID").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def quarantine_orders(raw: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Every raw order line that conforming drops, with the first rule it breaks.
 
@@ -43,7 +52,7 @@ def quarantine_orders(raw: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame
     for c in ids:
         has_ids = has_ids & F.col(c).isNotNull()
     missing = raw.where(~has_ids).withColumn("reason", F.lit("missing_id"))
-    copies = raw.where(has_ids).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = _copies(raw.where(has_ids))
     extra = F.col("_copies") - 1
     chunks = (
         copies.where(extra > 0)
@@ -68,7 +77,7 @@ def quarantine_orders(raw: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame
 
 def redelivered_rows_report(raw: DataFrame) -> DataFrame:
     """Per Row_ID delivered more than once: copies, distinct versions and files."""
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = _copies(raw)
     per_id = versions.groupBy("Row_ID").agg(
         F.sum("_copies").cast("long").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
